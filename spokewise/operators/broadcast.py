@@ -1,0 +1,19 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with more rows than this is joined by shuffle instead.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The count runs one small job on the (usually tiny) dimension. Beyond the
+    bound the frame is returned unmarked, so the planner falls back to a shuffle
+    join and adaptive execution may still pick a broadcast from runtime sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
