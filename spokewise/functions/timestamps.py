@@ -22,6 +22,28 @@ DASHED = f"^[0-9]{{4}}-{_D}-{_D}{_CLOCK}"
 SLASHED = f"^{_D}/{_D}/[0-9]{{4}}{_CLOCK}"
 
 
+def layout_kind(value: Column, slashed: bool = True, seconds_required: bool = False) -> Column:
+    """1 for a dashed layout, 2 for a slashed one, NULL for text in no accepted layout."""
+    tail = f":{_D}$" if seconds_required else f"(?::{_D})?$"
+    kind = F.when(value.rlike(DASHED + tail), F.lit(1))
+    if slashed:
+        kind = kind.when(value.rlike(SLASHED + tail), F.lit(2))
+    return kind
+
+
+def split_parts(value: Column) -> Column:
+    """The numeric parts of a date-time text, in text order."""
+    return F.split(value, "[-/ :]")
+
+
+def timestamp_from_parts(parts: Column, kind: Column) -> Column:
+    """Assemble a ``timestamp_ntz`` from :func:`split_parts` output and :func:`layout_kind`."""
+    has_seconds = F.size(parts) == 6
+    dashed = _build(parts, 1, 2, 3, has_seconds)
+    slashed = _build(parts, 3, 1, 2, has_seconds)
+    return F.when(kind == 1, dashed).when(kind == 2, slashed)
+
+
 def _build(parts: Column, year: int, month: int, day: int, has_seconds: Column) -> Column:
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).cast("int")

@@ -16,8 +16,8 @@ Rows are never deduplicated: repeated lines stay, as they do in the raw logs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.csv import csv_fields, field, first_year_in, is_digits, text, to_number
-from spokewise.functions.timestamps import parse_naive_timestamp
+from spokewise.functions.csv_lines import csv_fields, field, first_year_in, is_digits, text, to_number
+from spokewise.functions.timestamps import layout_kind, split_parts, timestamp_from_parts
 from spokewise.operators.broadcast import bounded_broadcast
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS, TRIPS_COLUMNS, TRIPS_SCHEMA
 
@@ -59,44 +59,83 @@ def _null(name: str):
     return F.lit(None).cast(_TYPES[name]).alias(name)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line table over all cores when its files give fewer input splits than cores.
+
+    Parsing is CPU-bound, so a few large files would otherwise be parsed by a
+    few tasks. A large input already has many splits and is left as it is, so
+    no shuffle is added at scale. Streaming inputs are left as they are.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """Lines with their raw CSV fields as ``_f``, split once per line.
 
     The split sits behind a one-element ``explode``: the optimizer cannot push
     predicates on ``_f`` below a generator, so it cannot copy the regular
-    expression into every filter and projection that reads a field.
+    expression into the filters that read fields.
     """
-    return lines.select("file_name", F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
+    return spread_lines(lines).select("file_name", F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
+
 
+def _barrier(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters stay above the parsing projections.
 
-def _materialize(df: DataFrame, *columns) -> DataFrame:
-    """Compute ``columns`` once per row behind a generator, for the same reason as :func:`_split`."""
-    return df.select(F.inline(F.array(F.struct(*columns))))
+    Each parsing step is its own projection, where whole-stage code
+    generation shares repeated subexpressions; a filter pushed below them
+    would evaluate the parsing expressions a second time.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def _raw_fields(lines: DataFrame, layout: dict) -> DataFrame:
+    f = F.col("_f")
+    return _split(lines).select(
+        "file_name", F.size(f).alias("_width"), *[field(f, pos).alias(f"_raw_{name}") for name, pos in layout.items()]
+    )
+
+
+def _with_times(df: DataFrame, slashed: bool, seconds_required: bool) -> DataFrame:
+    staged = df.select(
+        "*",
+        split_parts(F.col("_raw_start")).alias("_sp"),
+        layout_kind(F.col("_raw_start"), slashed, seconds_required).alias("_sk"),
+        split_parts(F.col("_raw_end")).alias("_ep"),
+        layout_kind(F.col("_raw_end"), slashed, seconds_required).alias("_ek"),
+    )
+    return staged.select(
+        "*",
+        timestamp_from_parts(F.col("_sp"), F.col("_sk")).alias("started_at"),
+        timestamp_from_parts(F.col("_ep"), F.col("_ek")).alias("ended_at"),
+    )
 
 
 def legacy_fields(lines: DataFrame) -> DataFrame:
     """Legacy lines with typed fields and a ``_fields_ok`` flag for the validation rules."""
-    f = F.col("_f")
-    raw = {name: field(f, pos) for name, pos in LEGACY_LAYOUT.items()}
-    started = parse_naive_timestamp(raw["start"])
-    ended = parse_naive_timestamp(raw["end"])
-    birth = raw["birth_year"]
+    raw = _with_times(_raw_fields(lines, LEGACY_LAYOUT), slashed=True, seconds_required=False)
+    birth = F.col("_raw_birth_year")
     birth_ok = (F.coalesce(birth, F.lit("")) == "") | is_digits(birth)
-    return _materialize(
-        _split(lines),
-        F.col("file_name"),
-        raw["trip_id"].alias("trip_id"),
-        started.alias("started_at"),
-        ended.alias("ended_at"),
-        text(raw["start_station"]).alias("start_station"),
-        text(raw["end_station"]).alias("end_station"),
-        text(raw["rider_label"]).alias("rider_label"),
-        text(raw["gender"]).alias("gender"),
+    typed = raw.select(
+        "file_name",
+        F.col("_raw_trip_id").alias("trip_id"),
+        "started_at",
+        "ended_at",
+        text(F.col("_raw_start_station")).alias("start_station"),
+        text(F.col("_raw_end_station")).alias("end_station"),
+        text(F.col("_raw_rider_label")).alias("rider_label"),
+        text(F.col("_raw_gender")).alias("gender"),
         text(birth).try_cast("int").alias("_birth_year"),
-        text(raw["bike_id"]).alias("bike_id"),
+        text(F.col("_raw_bike_id")).alias("bike_id"),
         first_year_in(F.col("file_name"), *LEGACY_YEARS).alias("source_year"),
-        (is_digits(raw["trip_id"]) & birth_ok).alias("_fields_ok"),
+        (is_digits(F.col("_raw_trip_id")) & birth_ok).alias("_fields_ok"),
     )
+    return _barrier(typed)
 
 
 def ingest_legacy_trips(lines: DataFrame) -> DataFrame:
@@ -132,25 +171,26 @@ def ingest_legacy_trips(lines: DataFrame) -> DataFrame:
 
 def modern_fields(lines: DataFrame) -> DataFrame:
     """Modern lines with typed fields and a ``_fields_ok`` flag for the validation rules."""
-    f = F.col("_f")
-    raw = {name: field(f, pos) for name, pos in MODERN_LAYOUT.items()}
-    return _materialize(
-        _split(lines),
-        F.col("file_name"),
-        raw["trip_id"].alias("trip_id"),
-        text(raw["bike_type"]).alias("bike_type"),
-        parse_naive_timestamp(raw["start"], slashed=False, seconds_required=True).alias("started_at"),
-        parse_naive_timestamp(raw["end"], slashed=False, seconds_required=True).alias("ended_at"),
-        text(raw["start_station"]).alias("start_station"),
-        text(raw["end_station"]).alias("end_station"),
-        to_number(raw["start_lat"]).alias("start_lat"),
-        to_number(raw["start_lng"]).alias("start_lng"),
-        to_number(raw["end_lat"]).alias("end_lat"),
-        to_number(raw["end_lng"]).alias("end_lng"),
-        text(raw["rider_label"]).alias("rider_label"),
+    raw = _with_times(_raw_fields(lines, MODERN_LAYOUT), slashed=False, seconds_required=True)
+    typed = raw.select(
+        "file_name",
+        F.col("_raw_trip_id").alias("trip_id"),
+        text(F.col("_raw_bike_type")).alias("bike_type"),
+        "started_at",
+        "ended_at",
+        text(F.col("_raw_start_station")).alias("start_station"),
+        text(F.col("_raw_end_station")).alias("end_station"),
+        to_number(F.col("_raw_start_lat")).alias("start_lat"),
+        to_number(F.col("_raw_start_lng")).alias("start_lng"),
+        to_number(F.col("_raw_end_lat")).alias("end_lat"),
+        to_number(F.col("_raw_end_lng")).alias("end_lng"),
+        text(F.col("_raw_rider_label")).alias("rider_label"),
         first_year_in(F.col("file_name"), *MODERN_YEARS).alias("source_year"),
-        ((F.size(f) >= MODERN_WIDTH) & ~F.coalesce(raw["trip_id"] == "ride_id", F.lit(False))).alias("_fields_ok"),
+        (
+            (F.col("_width") >= MODERN_WIDTH) & ~F.coalesce(F.col("_raw_trip_id") == "ride_id", F.lit(False))
+        ).alias("_fields_ok"),
     )
+    return _barrier(typed)
 
 
 def ingest_modern_trips(lines: DataFrame) -> DataFrame:
@@ -190,17 +230,17 @@ def station_dimension(lines: DataFrame) -> DataFrame:
     of an id the least ``(file_name, name, lat, lng)`` wins, which makes the
     choice independent of file order. Two ids may share a name.
     """
-    f = F.col("_f")
-    raw = {name: field(f, pos) for name, pos in STATION_LAYOUT.items()}
-    parsed = _materialize(
-        _split(lines),
-        raw["id"].alias("id"),
-        F.struct(
-            F.col("file_name"),
-            raw["name"].alias("name"),
-            to_number(raw["lat"]).alias("lat"),
-            to_number(raw["lng"]).alias("lng"),
-        ).alias("rec"),
+    raw = _raw_fields(lines, STATION_LAYOUT)
+    parsed = _barrier(
+        raw.select(
+            F.col("_raw_id").alias("id"),
+            F.struct(
+                F.col("file_name"),
+                F.col("_raw_name").alias("name"),
+                to_number(F.col("_raw_lat")).alias("lat"),
+                to_number(F.col("_raw_lng")).alias("lng"),
+            ).alias("rec"),
+        )
     )
     valid = parsed.where(
         is_digits(F.col("id"))
