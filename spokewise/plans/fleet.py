@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.measures import great_circle_km, signed_seconds
 from spokewise.operators.relational import int_spine
+from spokewise.plans.ingest import with_trips_sql
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS
 
 SPEED_KMH = 12.0
@@ -192,3 +193,91 @@ def bike_great_circle_mileage(trips: DataFrame, years: tuple[int, int] = LEGACY_
     """
     d = great_circle_km(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng"))
     return _legacy(trips, years).groupBy(F.col("source_year").alias("year"), "bike_id").agg(F.sum(d).alias("km"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the fleet jobs, over the raw line views.
+
+_SECONDS_SQL = "date_diff('second', started_at, ended_at)"
+_LEGACY_SQL = "source_year BETWEEN 2013 AND 2019"
+_BIKE_SECONDS_SQL = f"""
+, bike AS (SELECT source_year, bike_id, sum({_SECONDS_SQL}) AS seconds FROM trips WHERE {_LEGACY_SQL}
+           GROUP BY source_year, bike_id)
+"""
+_CUMULATIVE_SQL = f"""{_BIKE_SECONDS_SQL}
+, yearly AS (SELECT source_year, sum(floor(seconds * 12.0 / (3600.0 * 10000.0))) AS repairs FROM bike GROUP BY ALL)
+, cum AS (SELECT CAST(source_year AS INTEGER) AS year,
+                 CAST(sum(repairs) OVER (ORDER BY source_year) AS BIGINT) AS cumulative_repairs FROM yearly)
+, rep AS (SELECT year, CAST(cumulative_repairs - lag(cumulative_repairs, 1, 0) OVER (ORDER BY year) AS BIGINT)
+                 AS repairs FROM cum)
+"""
+_NEW_BIKES_SQL = f"""
+, first_ride AS (SELECT coalesce(bike_id, '') AS bike, min(started_at) AS first FROM trips WHERE {_LEGACY_SQL}
+                 GROUP BY ALL)
+, month AS (SELECT strftime(first, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS new_bikes FROM first_ride GROUP BY ALL)
+, per_year AS (
+  SELECT CAST(coalesce(y.range, m.year) AS INTEGER) AS year, CAST(coalesce(m.n, 0) AS BIGINT) AS new_bikes
+  FROM range(2013, 2020) y
+  FULL JOIN (SELECT CAST(left(month, 4) AS INTEGER) AS year, sum(new_bikes) AS n FROM month GROUP BY ALL) m
+  ON m.year = y.range)
+"""
+
+ACTIVE_BIKES_BY_YEAR_SQL = with_trips_sql(f"""
+SELECT CAST(source_year AS INTEGER) AS year, CAST(count(DISTINCT coalesce(bike_id, '')) AS BIGINT) AS bikes
+FROM trips WHERE {_LEGACY_SQL} GROUP BY source_year
+""")
+
+BIKE_MILEAGE_SQL = with_trips_sql(f"""{_BIKE_SECONDS_SQL}
+SELECT CAST(source_year AS INTEGER) AS year, bike_id, seconds * 12.0 / 3600.0 AS km FROM bike
+""")
+
+FLEET_MILEAGE_BY_YEAR_SQL = with_trips_sql(f"""
+SELECT CAST(source_year AS INTEGER) AS year, sum({_SECONDS_SQL}) * 12.0 / 3600.0 AS km FROM trips
+WHERE {_LEGACY_SQL} GROUP BY source_year
+""")
+
+CUMULATIVE_REPAIRS_SQL = with_trips_sql(f"{_CUMULATIVE_SQL} SELECT * FROM cum")
+
+REPAIRS_BY_YEAR_SQL = with_trips_sql(f"{_CUMULATIVE_SQL} SELECT * FROM rep")
+
+REPAIR_COST_BY_YEAR_SQL = with_trips_sql(f"{_CUMULATIVE_SQL} SELECT year, repairs * 72.0 AS cost FROM rep")
+
+MEAN_REPAIR_COST_SQL = with_trips_sql(f"""{_CUMULATIVE_SQL}
+SELECT sum(repairs * 72.0) / nullif(sum(CASE WHEN repairs * 72.0 <> 0 THEN 1 ELSE 0 END), 0) AS mean_cost FROM rep
+""")
+
+LIFETIME_REPAIRS_BY_YEAR_SQL = with_trips_sql(f"""{_BIKE_SECONDS_SQL}
+, life AS (SELECT source_year, coalesce(bike_id, '') AS bike,
+                  floor(sum(seconds) OVER (PARTITION BY coalesce(bike_id, '') ORDER BY source_year)
+                        * 12.0 / (3600.0 * 10000.0)) AS due FROM bike)
+, step AS (SELECT source_year, due - coalesce(lag(due) OVER (PARTITION BY bike ORDER BY source_year), 0) AS new
+           FROM life)
+SELECT CAST(source_year AS INTEGER) AS year, CAST(sum(new) AS BIGINT) AS repairs FROM step GROUP BY source_year
+""")
+
+NEW_BIKES_BY_MONTH_SQL = with_trips_sql(f"{_NEW_BIKES_SQL} SELECT * FROM month")
+
+NEW_BIKES_BY_YEAR_SQL = with_trips_sql(f"{_NEW_BIKES_SQL} SELECT * FROM per_year")
+
+MEAN_PURCHASE_COST_SQL = with_trips_sql(f"""{_NEW_BIKES_SQL}
+SELECT sum(new_bikes) / 7.0 AS mean_new_bikes, sum(new_bikes) / 7.0 * 1800.0 AS mean_cost FROM per_year
+WHERE year BETWEEN 2013 AND 2019
+""")
+
+BIKE_TYPE_BY_YEAR_SQL = with_trips_sql("""
+SELECT CAST(source_year AS INTEGER) AS year,
+       CAST(sum(CASE WHEN bike_type = 'electric_bike' THEN 1 ELSE 0 END) AS BIGINT) AS electric_trips,
+       CAST(sum(CASE WHEN bike_type = 'docked_bike' THEN 1 ELSE 0 END) AS BIGINT) AS docked_trips,
+       CAST(sum(CASE WHEN bike_type = 'classic_bike' THEN 1 ELSE 0 END) AS BIGINT) AS classic_trips
+FROM trips WHERE source_year BETWEEN 2020 AND 2023 GROUP BY source_year
+""")
+
+BIKE_GREAT_CIRCLE_MILEAGE_SQL = with_trips_sql(f"""
+SELECT CAST(source_year AS INTEGER) AS year, bike_id,
+       sum(CASE WHEN c IS NOT NULL THEN 6371.0 * acos(greatest(-1.0, least(1.0, c))) END) AS km
+FROM (SELECT source_year, bike_id,
+             sin(radians(start_lat)) * sin(radians(end_lat))
+             + cos(radians(start_lat)) * cos(radians(end_lat)) * cos(radians(end_lng) - radians(start_lng)) AS c
+      FROM trips WHERE {_LEGACY_SQL})
+GROUP BY source_year, bike_id
+""")

@@ -344,14 +344,16 @@ def _sql_ts(expr: str, slashed: bool, seconds_required: bool) -> str:
 
 _SPLIT_SQL = "regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
 
-LEGACY_TRIPS_SQL = f"""
-SELECT trip_id, CAST(NULL AS VARCHAR) AS bike_type, started_at, ended_at, start_station, end_station,
-       CAST(NULL AS DOUBLE) AS start_lat, CAST(NULL AS DOUBLE) AS start_lng,
-       CAST(NULL AS DOUBLE) AS end_lat, CAST(NULL AS DOUBLE) AS end_lng,
-       rider_label, gender, CAST(year(started_at) - CAST(birth AS BIGINT) AS INTEGER) AS age,
-       bike_id, source_year
+# Every legacy line with its parsed fields and the flags of the validation rules.
+LEGACY_PARSED_SQL = f"""
+SELECT file_name, trip_id, started_at, ended_at, start_station, end_station, rider_label, gender, birth, bike_id,
+       source_year,
+       regexp_full_match(coalesce(trip_id, ''), '[0-9]+')
+         AND (birth IS NULL OR regexp_full_match(birth, '[0-9]+'))
+         AND started_at IS NOT NULL AND ended_at IS NOT NULL AS kept
 FROM (
-  SELECT {_sql_field(0)} AS trip_id,
+  SELECT file_name,
+         {_sql_field(0)} AS trip_id,
          {_sql_ts(_sql_field(1), True, False)} AS started_at,
          {_sql_ts(_sql_field(2), True, False)} AS ended_at,
          nullif({_sql_field(-6)}, '') AS start_station,
@@ -364,9 +366,16 @@ FROM (
            AS source_year
   FROM (SELECT file_name, {_SPLIT_SQL} AS f FROM legacy_ride_lines)
 )
-WHERE regexp_full_match(trip_id, '[0-9]+')
-  AND (birth IS NULL OR regexp_full_match(birth, '[0-9]+'))
-  AND started_at IS NOT NULL AND ended_at IS NOT NULL
+"""
+
+LEGACY_TRIPS_SQL = f"""
+SELECT trip_id, CAST(NULL AS VARCHAR) AS bike_type, started_at, ended_at, start_station, end_station,
+       CAST(NULL AS DOUBLE) AS start_lat, CAST(NULL AS DOUBLE) AS start_lng,
+       CAST(NULL AS DOUBLE) AS end_lat, CAST(NULL AS DOUBLE) AS end_lng,
+       rider_label, gender, CAST(year(started_at) - CAST(birth AS BIGINT) AS INTEGER) AS age,
+       bike_id, source_year
+FROM ({LEGACY_PARSED_SQL})
+WHERE kept
 """
 
 _NUM_SQL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -376,13 +385,13 @@ def _sql_num(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '{_NUM_SQL}') THEN CAST({expr} AS DOUBLE) END"
 
 
-MODERN_TRIPS_SQL = f"""
-SELECT trip_id, bike_type, started_at, ended_at, start_station, end_station,
-       start_lat, start_lng, end_lat, end_lng, rider_label,
-       CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS INTEGER) AS age, CAST(NULL AS VARCHAR) AS bike_id,
-       source_year
+# Every modern line with its parsed fields and the flags of the validation rules.
+MODERN_PARSED_SQL = f"""
+SELECT *, width >= 13 AND trip_id IS DISTINCT FROM 'ride_id'
+          AND started_at IS NOT NULL AND ended_at IS NOT NULL AS kept
 FROM (
-  SELECT {_sql_field(0)} AS trip_id,
+  SELECT file_name,
+         {_sql_field(0)} AS trip_id,
          nullif({_sql_field(1)}, '') AS bike_type,
          {_sql_ts(_sql_field(2), False, True)} AS started_at,
          {_sql_ts(_sql_field(3), False, True)} AS ended_at,
@@ -397,8 +406,15 @@ FROM (
          len(f) AS width
   FROM (SELECT file_name, {_SPLIT_SQL} AS f FROM modern_ride_lines)
 )
-WHERE width >= 13 AND trip_id IS DISTINCT FROM 'ride_id'
-  AND started_at IS NOT NULL AND ended_at IS NOT NULL
+"""
+
+MODERN_TRIPS_SQL = f"""
+SELECT trip_id, bike_type, started_at, ended_at, start_station, end_station,
+       start_lat, start_lng, end_lat, end_lng, rider_label,
+       CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS INTEGER) AS age, CAST(NULL AS VARCHAR) AS bike_id,
+       source_year
+FROM ({MODERN_PARSED_SQL})
+WHERE kept
 """
 
 STATION_DIMENSION_SQL = f"""
@@ -431,3 +447,7 @@ TRIPS_SQL = f"({ENRICHED_LEGACY_SQL}) UNION ALL ({MODERN_TRIPS_SQL})"
 def with_trips_sql(body: str) -> str:
     """Prefix a reference query with a ``trips`` CTE over the raw line views."""
     return f"WITH trips AS ({TRIPS_SQL})\n{body}"
+
+
+# Trips of the canonical table, as stored and read back, or streamed in.
+UNIFIED_TRIPS_SQL = f"SELECT * FROM ({TRIPS_SQL})"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.measures import CASUAL_LABELS, UNLOCK_FEE, rate_per_minute, signed_seconds
 from spokewise.operators.relational import top_k
 from spokewise.plans import fleet, stations
+from spokewise.plans.ingest import with_trips_sql
 from spokewise.schema import MODERN_YEARS
 
 STATION_PRICE = 10000.0
@@ -110,3 +111,61 @@ def economics_summary(
     )
     total = F.coalesce(F.col("repair_cost"), F.lit(0.0)) + F.col("purchase_cost") + F.col("station_cost")
     return sheet.select("repair_cost", "purchase_cost", "station_cost", total.alias("total_cost"), "revenue")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the money jobs, over the raw line views.
+
+_RATE_SQL = ("CASE WHEN bike_type IN ('electric_bike', 'docked_bike') THEN 0.42 "
+             "WHEN bike_type = 'classic_bike' THEN 0.17 END")
+_MINUTES_SQL = "date_diff('second', started_at, ended_at) / 60.0"
+
+TRIP_FARES_SQL = with_trips_sql(f"""
+SELECT trip_id, CAST(source_year AS INTEGER) AS source_year, start_station, bike_type, rider_label,
+       {_MINUTES_SQL} AS minutes, 1.0 + {_RATE_SQL} * ({_MINUTES_SQL}) AS fare
+FROM trips WHERE source_year BETWEEN 2020 AND 2023
+""")
+
+_CASUAL_REVENUE_SQL = f"""
+, casual_year AS (
+  SELECT source_year, bike_type, sum(date_diff('second', started_at, ended_at)) / 60.0 AS m FROM trips
+  WHERE source_year BETWEEN 2020 AND 2023 AND rider_label = 'casual' AND bike_type IS NOT NULL
+    AND started_at IS NOT NULL AND ended_at IS NOT NULL GROUP BY ALL)
+, by_type AS (SELECT bike_type, sum(1.0 + coalesce({_RATE_SQL}, 0.17) * m) AS revenue FROM casual_year GROUP BY bike_type)
+"""
+
+CASUAL_REVENUE_BY_BIKE_TYPE_SQL = with_trips_sql(f"{_CASUAL_REVENUE_SQL} SELECT * FROM by_type")
+
+ANNUAL_CASUAL_REVENUE_SQL = with_trips_sql(
+    f"{_CASUAL_REVENUE_SQL} SELECT coalesce(sum(revenue), 0) / 3.25 AS revenue FROM by_type"
+)
+
+
+def _station_revenue_sql(extra: str) -> str:
+    return with_trips_sql(f"""
+SELECT start_station, sum(1.0 + {_RATE_SQL} * ({_MINUTES_SQL})) AS revenue FROM trips
+WHERE source_year = 2023 AND start_station IS NOT NULL AND ({_RATE_SQL}) IS NOT NULL {extra}
+GROUP BY start_station ORDER BY revenue DESC, start_station LIMIT 10
+""")
+
+
+TOP_STATION_REVENUE_SQL = _station_revenue_sql("")
+
+CASUAL_STATION_REVENUE_SQL = _station_revenue_sql("AND rider_label IN ('casual', 'Customer')")
+
+ECONOMICS_SUMMARY_SQL = with_trips_sql(f"""
+{fleet._CUMULATIVE_SQL}
+{fleet._NEW_BIKES_SQL}
+{_CASUAL_REVENUE_SQL}
+, sheet AS (
+  SELECT (SELECT sum(repairs * 72.0) / nullif(sum(CASE WHEN repairs <> 0 THEN 1 ELSE 0 END), 0) FROM rep)
+           AS repair_cost,
+         (SELECT sum(new_bikes) / 7.0 * 1800.0 FROM per_year WHERE year BETWEEN 2013 AND 2019) AS purchase_cost,
+         (SELECT CAST(count(DISTINCT station) AS DOUBLE) * 10000.0 FROM (
+            SELECT start_station AS station FROM trips WHERE source_year = 2023
+            UNION ALL SELECT end_station FROM trips WHERE source_year = 2023) WHERE station IS NOT NULL)
+           AS station_cost,
+         (SELECT coalesce(sum(revenue), 0) / 3.25 FROM by_type) AS revenue)
+SELECT repair_cost, purchase_cost, station_cost, coalesce(repair_cost, 0) + purchase_cost + station_cost AS total_cost,
+       revenue FROM sheet
+""")

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.relational import first_n_per_group
-from spokewise.plans.ingest import legacy_fields, modern_fields
+from spokewise.plans.ingest import (
+    LEGACY_PARSED_SQL,
+    LEGACY_TRIPS_SQL,
+    MODERN_PARSED_SQL,
+    STATION_DIMENSION_SQL,
+    legacy_fields,
+    modern_fields,
+    with_trips_sql,
+)
 from spokewise.schema import TRIPS_COLUMNS
 
 
@@ -103,3 +111,45 @@ def preview_by_year(trips: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` trips of each year by (started_at, trip_id), numbered in ``rank``."""
     first = first_n_per_group(trips, ["source_year"], [F.col("started_at"), F.col("trip_id")], n)
     return first.select("source_year", F.col("rank").cast("int").alias("rank"), *TRIPS_COLUMNS[:-1])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the quality reports, over the raw line views.
+
+RIDER_LABELS_BY_YEAR_SQL = with_trips_sql("SELECT DISTINCT source_year, rider_label FROM trips")
+
+LATE_TRIPS_BY_YEAR_SQL = with_trips_sql("""
+SELECT source_year, CAST(year(started_at) AS INTEGER) AS start_year, CAST(count(*) AS BIGINT) AS trips
+FROM trips GROUP BY ALL
+""")
+
+DUPLICATE_TRIP_IDS_SQL = with_trips_sql("""
+SELECT trip_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS variants,
+       list_sort(list(DISTINCT source_year)) AS years
+FROM (SELECT *, count(*) AS n FROM trips GROUP BY ALL) GROUP BY trip_id HAVING sum(n) > 1
+""")
+
+UNMATCHED_STATION_NAMES_SQL = f"""
+WITH t AS ({LEGACY_TRIPS_SQL}), d AS ({STATION_DIMENSION_SQL})
+SELECT station, CAST(sum(s) AS BIGINT) AS starts, CAST(sum(e) AS BIGINT) AS ends FROM (
+  SELECT start_station AS station, 1 AS s, 0 AS e FROM t UNION ALL SELECT end_station, 0, 1 FROM t)
+WHERE station IS NOT NULL AND station NOT IN (SELECT name FROM d)
+GROUP BY station
+"""
+
+AMBIGUOUS_STATION_NAMES_SQL = f"""
+SELECT name, list_sort(list(station_id)) AS station_ids FROM ({STATION_DIMENSION_SQL})
+GROUP BY name HAVING count(*) >= 2
+"""
+
+INGEST_REJECTS_BY_FILE_SQL = f"""
+SELECT era, file_name, CAST(any_value(source_year) AS INTEGER) AS source_year, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN kept THEN 1 ELSE 0 END) AS BIGINT) AS kept,
+       CAST(sum(CASE WHEN NOT kept AND trip_id IN ('trip_id', 'ride_id') THEN 1 ELSE 0 END) AS BIGINT) AS headers,
+       CAST(count(*) - sum(CASE WHEN kept THEN 1 ELSE 0 END)
+            - sum(CASE WHEN NOT kept AND trip_id IN ('trip_id', 'ride_id') THEN 1 ELSE 0 END) AS BIGINT) AS rejected
+FROM (SELECT 'legacy' AS era, file_name, source_year, kept, trip_id FROM ({LEGACY_PARSED_SQL})
+      UNION ALL
+      SELECT 'modern', file_name, source_year, kept, trip_id FROM ({MODERN_PARSED_SQL}))
+GROUP BY era, file_name
+"""

@@ -23,6 +23,7 @@ from spokewise.functions.measures import (
     wrapped_seconds,
 )
 from spokewise.operators.relational import fill_from_spine, top_k
+from spokewise.plans.ingest import with_trips_sql
 from spokewise.schema import ALL_YEARS, LEGACY_YEARS, MODERN_YEARS
 
 
@@ -315,3 +316,176 @@ def age_share_by_year(trips: DataFrame, years: Sequence[int] = (2013, 2019), dig
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     return _rounded_share(counts, ["year", "age"], ["year"], digits)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the rider jobs, over the raw line views.
+
+
+_CASUAL_SQL = "rider_label IN ('Customer', 'casual')"
+_MEMBER_SQL = "rider_label IN ('Subscriber', 'member')"
+_WRAPPED_SQL = "((date_diff('second', started_at, ended_at) % 86400) + 86400) % 86400"
+
+
+def _sql_bin(top: int) -> str:
+    whens = " ".join(f"WHEN age <= {u} THEN {i}" for i, u in enumerate(age_bin_uppers(top), start=1))
+    return f"CASE WHEN age IS NULL OR age < 0 OR age > {top} THEN NULL {whens} END"
+
+
+def _sql_uppers(top: int) -> str:
+    return "[" + ", ".join(str(int(u)) for u in age_bin_uppers(top)) + "]"
+
+
+def _sql_count(cond: str) -> str:
+    return f"CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT)"
+
+
+RIDER_CLASS_BY_YEAR_SQL = with_trips_sql(f"""
+SELECT CAST(source_year AS INTEGER) AS year, {_sql_count(_CASUAL_SQL)} AS casual_trips,
+       {_sql_count(_MEMBER_SQL)} AS member_trips
+FROM trips WHERE source_year BETWEEN 2013 AND 2023 GROUP BY source_year
+""")
+
+AGE_HISTOGRAM_SQL = with_trips_sql("""
+SELECT age, CAST(count(*) AS BIGINT) AS trips FROM trips
+WHERE source_year BETWEEN 2013 AND 2019 AND age IS NOT NULL AND age <= 100 GROUP BY age
+""")
+
+AGE_SEGMENT_BY_RIDER_CLASS_SQL = with_trips_sql(f"""
+, seg AS (
+  SELECT CASE WHEN age < 20 THEN '<20' WHEN age >= 20 AND age < 40 THEN '20-39'
+              WHEN age >= 40 AND age < 65 THEN '40-64' WHEN age >= 65 AND age <= 100 THEN '>=65' END AS segment,
+         rider_label
+  FROM trips WHERE source_year BETWEEN 2013 AND 2019)
+SELECT s.segment, {_sql_count(_CASUAL_SQL)} AS casual_trips, {_sql_count(_MEMBER_SQL)} AS member_trips
+FROM (VALUES ('<20'), ('20-39'), ('40-64'), ('>=65')) s(segment) LEFT JOIN seg ON seg.segment = s.segment
+GROUP BY s.segment
+""")
+
+BIKE_TYPE_BY_RIDER_CLASS_SQL = with_trips_sql(f"""
+SELECT bike_type, {_sql_count(_CASUAL_SQL)} AS casual_trips, {_sql_count(_MEMBER_SQL)} AS member_trips
+FROM trips WHERE source_year BETWEEN 2020 AND 2023 AND bike_type IS NOT NULL GROUP BY bike_type
+""")
+
+BIKE_TYPE_SHARE_SQL = with_trips_sql("""
+SELECT bike_type, CAST(n AS BIGINT) AS trips, n / sum(n) OVER () AS share FROM (
+  SELECT bike_type, count(*) AS n FROM trips
+  WHERE source_year BETWEEN 2020 AND 2023 AND bike_type IS NOT NULL GROUP BY bike_type)
+""")
+
+_ELIGIBLE_SQL = (
+    "start_station IS NOT NULL AND end_station IS NOT NULL AND start_lat IS NOT NULL AND start_lng IS NOT NULL"
+)
+
+_ROUND_TRIPS_BODY = f"""
+SELECT CAST(source_year AS INTEGER) AS year, {_sql_count("start_station = end_station")} AS round_trips,
+       CAST(count(*) AS BIGINT) AS eligible_trips,
+       sum(CASE WHEN start_station = end_station THEN 1 ELSE 0 END) / count(*) AS share
+FROM trips WHERE source_year BETWEEN 2013 AND 2023 AND {_ELIGIBLE_SQL} GROUP BY source_year
+"""
+
+ROUND_TRIPS_BY_YEAR_SQL = with_trips_sql(_ROUND_TRIPS_BODY)
+
+ROUND_TRIP_AVERAGES_SQL = with_trips_sql(f"""
+SELECT sum(round_trips) / 10.25 AS trips_per_year, sum(share) / 10.25 AS mean_share FROM ({_ROUND_TRIPS_BODY})
+""")
+
+ROUND_TRIP_LOCATIONS_SQL = with_trips_sql(f"""
+SELECT DISTINCT start_lng AS lng, start_lat AS lat FROM trips
+WHERE source_year BETWEEN 2013 AND 2023 AND {_ELIGIBLE_SQL} AND start_station = end_station
+""")
+
+AGE_BIN_BY_RIDER_CLASS_SQL = with_trips_sql(f"""
+, r AS (
+  SELECT CASE WHEN {_CASUAL_SQL} THEN 'casual' WHEN {_MEMBER_SQL} THEN 'member' END AS rider_class, age
+  FROM trips WHERE source_year BETWEEN 2013 AND 2019 AND age BETWEEN 0 AND 100),
+c AS (SELECT rider_class, {_sql_bin(100)} AS age_bin, count(*) AS n FROM r
+      WHERE rider_class IS NOT NULL GROUP BY ALL),
+t AS (SELECT rider_class, max(age) AS top FROM r WHERE rider_class IS NOT NULL GROUP BY rider_class),
+g AS (SELECT rider_class, top, CAST(b.range AS INTEGER) AS age_bin FROM t CROSS JOIN range(1, 16) b)
+SELECT g.rider_class, g.age_bin,
+       CAST(CASE WHEN g.age_bin = 15 THEN CASE WHEN top <= 90 THEN 100 ELSE top END
+                 ELSE {_sql_uppers(100)}[g.age_bin] END AS INTEGER) AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS trips
+FROM g LEFT JOIN c ON c.rider_class = g.rider_class AND c.age_bin = g.age_bin
+""")
+
+
+def _bin_sql(select: str, top: int = 100) -> str:
+    return with_trips_sql(f"""
+, b AS (SELECT {_sql_bin(top)} AS age_bin, * FROM trips
+        WHERE source_year BETWEEN 2013 AND 2019 AND age BETWEEN 0 AND {top})
+SELECT CAST(s.range AS INTEGER) AS age_bin, CAST({_sql_uppers(top)}[s.range] AS INTEGER) AS upper, {select}
+FROM range(1, 16) s LEFT JOIN b ON b.age_bin = s.range GROUP BY s.range
+""")
+
+
+DURATION_BY_AGE_BIN_SQL = _bin_sql(f"avg(round_even({_WRAPPED_SQL} / 60.0, 0)) AS mean_minutes")
+
+START_HOUR_BY_AGE_BIN_SQL = _bin_sql("avg(hour(started_at) + minute(started_at) / 60.0) AS mean_start_hour")
+
+_MALE_SQL = "gender = 'Male'"
+_FEMALE_SQL = "gender = 'Female'"
+GENDER_BY_AGE_BIN_SQL = _bin_sql(f"{_sql_count(_MALE_SQL)} AS male_trips, {_sql_count(_FEMALE_SQL)} AS female_trips")
+
+TOP_START_STATIONS_SQL = with_trips_sql("""
+SELECT start_station, CAST(count(*) AS BIGINT) AS trips FROM trips
+WHERE source_year BETWEEN 2013 AND 2019 AND start_station IS NOT NULL
+GROUP BY start_station ORDER BY trips DESC, start_station LIMIT 10
+""")
+
+MEAN_AGE_BY_STATION_SQL = with_trips_sql("""
+SELECT start_station, avg(age) AS mean_age FROM trips
+WHERE source_year BETWEEN 2013 AND 2019 AND start_station IS NOT NULL AND age IS NOT NULL GROUP BY start_station
+""")
+
+TOP_STATION_MEAN_AGE_SQL = with_trips_sql("""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, start_station) AS INTEGER) AS rank, start_station, mean_age
+FROM (SELECT start_station, count(*) AS n, avg(age) AS mean_age FROM trips
+      WHERE source_year BETWEEN 2013 AND 2019 AND start_station IS NOT NULL
+      GROUP BY start_station ORDER BY n DESC, start_station LIMIT 10)
+""")
+
+GENDER_AGE_SHARE_SQL = with_trips_sql("""
+SELECT gender, age, pct FROM (
+  SELECT gender, age, round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct FROM trips
+  WHERE source_year BETWEEN 2013 AND 2019 AND gender IS NOT NULL AND age IS NOT NULL GROUP BY gender, age)
+WHERE pct <> 0
+""")
+
+_DURATION_BY_YEAR_BIN_CTES = f"""
+, b AS (SELECT source_year, {_sql_bin(150)} AS age_bin, started_at, ended_at FROM trips
+        WHERE source_year BETWEEN 2013 AND 2023),
+m AS (SELECT source_year, age_bin, avg(round_even({_WRAPPED_SQL} / 60.0, 0)) AS mean_minutes
+      FROM b WHERE age_bin IS NOT NULL GROUP BY ALL),
+g AS (SELECT DISTINCT source_year FROM b),
+per_bin AS (
+  SELECT CAST(g.source_year AS INTEGER) AS year, CAST(s.range AS INTEGER) AS age_bin,
+         CAST({_sql_uppers(150)}[s.range] AS INTEGER) AS upper, m.mean_minutes
+  FROM g CROSS JOIN range(1, 16) s LEFT JOIN m ON m.source_year = g.source_year AND m.age_bin = s.range)
+"""
+
+DURATION_BY_YEAR_AGE_BIN_SQL = with_trips_sql(f"{_DURATION_BY_YEAR_BIN_CTES} SELECT * FROM per_bin")
+
+DURATION_TREND_SQL = with_trips_sql(
+    f"{_DURATION_BY_YEAR_BIN_CTES} SELECT year, avg(mean_minutes) AS mean_minutes FROM per_bin GROUP BY year"
+)
+
+LONGEST_TRIPS_SQL = with_trips_sql(f"""
+SELECT trip_id, started_at, ended_at, gender, age, {_WRAPPED_SQL} / 60.0 AS minutes FROM trips
+WHERE source_year = 2019 ORDER BY minutes DESC, TRY_CAST(trip_id AS DECIMAL(38, 0)) DESC LIMIT 20
+""")
+
+MEAN_AGE_BY_YEAR_SQL = with_trips_sql("""
+SELECT CAST(source_year AS INTEGER) AS year, avg(age) AS mean_age FROM trips
+WHERE source_year BETWEEN 2013 AND 2023 GROUP BY source_year
+""")
+
+AGE_SHARE_BY_YEAR_SQL = with_trips_sql("""
+SELECT year, age, pct FROM (
+  SELECT CAST(source_year AS INTEGER) AS year, age,
+         round_even(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY source_year), 1) AS pct
+  FROM trips WHERE source_year IN (2013, 2019) AND age IS NOT NULL AND gender IS NOT NULL
+  GROUP BY source_year, age)
+WHERE pct <> 0
+""")

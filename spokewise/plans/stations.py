@@ -13,6 +13,7 @@ from spokewise.functions.measures import planar_metres
 from spokewise.operators.components import connected_components
 from spokewise.operators.histogram import equal_width_histogram
 from spokewise.operators.relational import modes, top_k
+from spokewise.plans.ingest import with_trips_sql
 from spokewise.schema import ALL_YEARS
 
 NETWORK_YEAR = 2023
@@ -152,3 +153,99 @@ def trip_distances(trips: DataFrame) -> DataFrame:
         "source_year",
         planar_metres(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng")).alias("metres"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the station jobs, over the raw line views.
+
+STATIONS_BY_YEAR_SQL = with_trips_sql("""
+SELECT CAST(source_year AS INTEGER) AS year, CAST(count(DISTINCT station) AS BIGINT) AS stations FROM (
+  SELECT source_year, start_station AS station FROM trips UNION ALL SELECT source_year, end_station FROM trips)
+WHERE station IS NOT NULL AND source_year BETWEEN 2013 AND 2023 GROUP BY source_year
+""")
+
+_EDGES_SQL = """
+, edges AS (SELECT DISTINCT least(start_station, end_station) AS station_a,
+                            greatest(start_station, end_station) AS station_b
+            FROM trips WHERE source_year = 2023 AND start_station IS NOT NULL AND end_station IS NOT NULL)
+"""
+
+ROUTE_EDGES_SQL = with_trips_sql(f"{_EDGES_SQL} SELECT * FROM edges")
+
+ROUTE_DEGREES_SQL = with_trips_sql(f"""{_EDGES_SQL}
+, ends AS (SELECT station_a AS station, station_b AS other FROM edges
+           UNION ALL SELECT station_b, station_a FROM edges)
+SELECT station, CAST(count(DISTINCT CASE WHEN other <> station THEN other END) AS BIGINT) AS neighbours,
+       bool_or(other = station) AS has_loop,
+       count(DISTINCT CASE WHEN other <> station THEN other END) = 1 AS is_pendant
+FROM ends GROUP BY station
+""")
+
+_MODAL_SQL = """
+, dep AS (SELECT start_station AS station, bike_type FROM trips WHERE source_year = 2023 AND start_station IS NOT NULL)
+, per AS (SELECT station, CAST(count(*) AS BIGINT) AS trips FROM dep GROUP BY station)
+, typed AS (SELECT station, bike_type, count(*) AS n FROM dep WHERE bike_type IS NOT NULL GROUP BY ALL)
+, best AS (SELECT station, list_sort(list(bike_type)) AS modal_bike_types FROM (
+             SELECT *, max(n) OVER (PARTITION BY station) AS top FROM typed) WHERE n = top GROUP BY station)
+, modal AS (SELECT per.station, per.trips, coalesce(best.modal_bike_types, CAST([] AS VARCHAR[])) AS modal_bike_types
+            FROM per LEFT JOIN best ON best.station = per.station)
+"""
+
+STATION_MODAL_BIKE_TYPE_SQL = with_trips_sql(f"{_MODAL_SQL} SELECT * FROM modal")
+
+STATION_POPULARITY_EXTREMES_SQL = with_trips_sql(f"""{_MODAL_SQL}
+SELECT * FROM (SELECT 'top' AS side, * FROM modal ORDER BY trips DESC, station LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'bottom' AS side, * FROM modal ORDER BY trips, station LIMIT 10)
+""")
+
+_CENTROID_SQL = """
+, per AS (SELECT start_station AS station, CAST(count(*) AS BIGINT) AS trips, max(start_lat) AS lat,
+                 max(start_lng) AS lng FROM trips WHERE source_year = 2023 AND start_station IS NOT NULL GROUP BY ALL)
+, centre AS (SELECT coalesce(sum(lat), 0) / count(*) AS centre_lat, coalesce(sum(lng), 0) / count(*) AS centre_lng
+             FROM per)
+, dist AS (SELECT per.*, centre_lat, centre_lng,
+                  sqrt((lat - centre_lat) ** 2 + (lng - centre_lng) ** 2) AS distance_deg FROM per, centre)
+"""
+
+STATION_CENTROID_DISTANCE_SQL = with_trips_sql(f"{_CENTROID_SQL} SELECT * FROM dist")
+
+WEAK_STATIONS_SQL = with_trips_sql(
+    f"{_CENTROID_SQL} SELECT station, lat, lng, centre_lat, centre_lng FROM dist WHERE trips = 1"
+)
+
+STRONG_STATIONS_SQL = with_trips_sql(
+    f"{_CENTROID_SQL} SELECT station, lat, lng, centre_lat, centre_lng FROM dist WHERE trips >= 3500"
+)
+
+_NET_FLOW_SQL = """
+, r AS (SELECT * FROM trips WHERE source_year = 2023 AND trip_id IS NOT NULL
+        AND start_station IS NOT NULL AND end_station IS NOT NULL)
+, flow AS (SELECT d.station, d.departures, a.arrivals, d.departures - a.arrivals AS net_outflow
+           FROM (SELECT start_station AS station, CAST(count(*) AS BIGINT) AS departures FROM r GROUP BY ALL) d
+           JOIN (SELECT end_station AS station, CAST(count(*) AS BIGINT) AS arrivals FROM r GROUP BY ALL) a
+           ON a.station = d.station)
+"""
+
+STATION_NET_FLOW_SQL = with_trips_sql(f"{_NET_FLOW_SQL} SELECT * FROM flow")
+
+NET_FLOW_HISTOGRAM_SQL = with_trips_sql(f"""{_NET_FLOW_SQL}
+, rng AS (SELECT CASE WHEN min(net_outflow) = max(net_outflow) THEN min(net_outflow) - 0.5
+                      ELSE min(net_outflow) END AS lo,
+                 CASE WHEN min(net_outflow) = max(net_outflow) THEN max(net_outflow) + 0.5
+                      ELSE max(net_outflow) END AS hi
+          FROM flow HAVING count(*) > 0)
+, binned AS (SELECT least(CAST(floor((net_outflow - lo) * 50 / (hi - lo)) AS INTEGER), 49) AS bin
+             FROM flow, rng)
+SELECT CAST(b.range AS INTEGER) AS bin, lo + b.range * (hi - lo) / 50 AS lower,
+       CASE WHEN b.range = 49 THEN hi ELSE lo + (b.range + 1) * (hi - lo) / 50 END AS upper,
+       CAST((SELECT count(*) FROM binned WHERE binned.bin = b.range) AS BIGINT) AS stations
+FROM rng, range(0, 50) b
+""")
+
+TRIP_DISTANCES_SQL = with_trips_sql("""
+SELECT trip_id, CAST(source_year AS INTEGER) AS source_year,
+       111000.0 * sqrt(((end_lng - start_lng) * cos(radians((start_lat + end_lat) / 2))) ** 2
+                       + (end_lat - start_lat) ** 2) AS metres
+FROM trips
+""")
