@@ -6,7 +6,7 @@ partial aggregate (minimum neighbour per node) and a join; the number of rounds
 grows with the logarithm of the component size, not its diameter, so long
 chains do not need long loops. Each round's edges are checkpointed to the
 shared checkpoint folder, which cuts lineage and lets a lost executor recompute
-only the current round. The driver only reads one number per round.
+only the current round. The Spark driver only reads one count per round.
 """
 
 from pyspark.sql import DataFrame
