@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import fingerprints, mixing, secrets, sharding
+from spokewise.llm import fingerprints, language_id, maxent_lm, mixing, ngram_join, packing, quality, secrets, sharding
 from spokewise.llm.words import count_words
 
 
@@ -45,3 +45,34 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, one row per piece."""
+    return packing.pack_documents(_read(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality statistics and verdict of every document."""
+    return quality.judge_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language_id.held_out(F.col("doc_id"), 5))
+    model = language_id.train_language_id(docs.where("not held_out"))
+    return language_id.with_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word triples."""
+    return ngram_join.group_near_duplicates(_read(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under models that learn from nine tenths of them."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    test = language_id.held_out(F.col("doc_id"), 10)
+    scored = maxent_lm.score_documents(docs, docs.where(~test))
+    return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,17 +1,62 @@
 """Words as all text operators here understand them: runs of anything but ASCII white space."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
+IS_BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+_RNG = np.random.default_rng(20240607)
+_BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_PLACE_VALUES = _RNG.integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
+
 
 def count_words(text: Column) -> Column:
     """Number of words in ``text``; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def byte_words(text: str | None) -> list[bytes]:
-    """The words of ``text`` in UTF-8 with A-Z lower-cased; other letters stay as they are."""
-    return text.encode("utf-8", "replace").lower().split() if text else []
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers so that all their bits depend on all bits given."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (h >> np.uint64(29))
+
+
+def text_blocks(texts: Sequence[str | None], most_bytes: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in UTF-8 with A-Z lower-cased, in runs of about ``most_bytes``; with the index of each run's first text."""
+    first, run, held = 0, [], 0
+    for i, text in enumerate(texts):
+        raw = text.encode("utf-8", "replace").lower() if text else b""
+        if run and held + len(raw) > most_bytes:
+            yield first, run
+            first, run, held = i, [], 0
+        run.append(raw)
+        held += len(raw)
+    if run:
+        yield first, run
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of several texts at once: 64-bit hash, number of its text, and last two letters as a number."""
+    raw = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
+    blank = IS_BLANK[raw]
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], blank)).view(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        none = np.zeros(0, dtype=np.uint64)
+        return none, none.astype(np.int64), none.astype(np.int64)
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    value = _BYTE_VALUES[raw[~blank]]
+    value *= _PLACE_VALUES[place & 4095]
+    hashes = mixed(np.add.reduceat(value, first) + sizes.astype(np.uint64))
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    last = ends - 1
+    last = np.maximum(last - np.isin(raw[last], np.frombuffer(b".,;:!?", dtype=np.uint8)), starts)
+    endings = raw[last].astype(np.int64) * 256 + raw[np.maximum(last - 1, starts)]
+    return hashes, np.searchsorted(text_ends, starts, side="right"), endings
