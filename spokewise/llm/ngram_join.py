@@ -39,22 +39,35 @@ FREQUENT_LEVEL = 6
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
 
-def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
-    """Sorted sets of hashed word n-grams; a text with fewer words is one n-gram, one without words has none."""
+def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of hashed word n-grams, one after the other and each in rising order, and where each begins.
+
+    A text with fewer than ``n`` words is one n-gram, one without words has none.
+    """
     h, of, _ = hashed_words(texts)
     bounds = np.searchsorted(of, np.arange(len(texts) + 1))
     factors = np.array([MULTIPLIERS[i % 5] + np.uint64(2 * (i // 5)) for i in range(n)], dtype=np.uint64)
-    grams = np.zeros(max(len(h) - n + 1, 0), dtype=np.uint64)
+    grams = np.zeros(len(h), dtype=np.uint64)
+    # A gram that starts near the end of a short text holds only the words left.
     for i in range(n):
-        grams += h[i : i + len(grams)] * factors[i]
+        same = of[i:] == of[: len(h) - i]
+        grams[: len(h) - i] += np.where(same, h[i:] * factors[i], 0)
     grams = mixed(grams)
-    out = []
+    sizes = np.diff(bounds)
+    kept = np.arange(len(h)) - np.repeat(bounds[:-1], sizes) < np.repeat(np.maximum(sizes - n + 1, 1), sizes)
+    grams, of = grams[kept], of[kept]
+    bounds = np.searchsorted(of, np.arange(len(texts) + 1))
     for a, b in zip(bounds, bounds[1:]):
-        if b - a >= n:
-            out.append(np.unique(grams[a : b - n + 1]))
-        else:
-            out.append(mixed(np.array([(h[a:b] * factors[: b - a]).sum() + np.uint64(b - a)])) if a < b else h[:0])
-    return out
+        grams[a:b].sort()
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
+    return grams[new], np.searchsorted(of[new], np.arange(len(texts) + 1))
+
+
+def set_ids(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash per set."""
+    sums = np.append(np.uint64(0), np.cumsum(mixed(members)))
+    return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -62,10 +75,14 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def parity_sketch(members: np.ndarray) -> np.ndarray:
-    """Bits that flip with every member that falls on them; about one bit for every one to two members, 256 at least."""
-    bits = max(256, 1 << len(members).bit_length() >> 1)
-    return np.packbits(np.bincount((members % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little")
+def parity_sketches(members: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Per set, bits that flip with every member that falls on them; about one bit for one to two members, 256 at least."""
+    sizes = np.diff(bounds)
+    bits = np.maximum(256, 1 << np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, sizes) + (members % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(ends[-1])) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return [packed[(e - b) // 8 : e // 8] for b, e in zip(bits.tolist(), ends.tolist())]
 
 
 def sketch_allows(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool:
@@ -77,21 +94,18 @@ def sketch_allows(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool:
     return int(np.bitwise_count(x ^ y).sum()) <= most
 
 
-def set_ids(sets: list[np.ndarray]) -> np.ndarray:
-    """One hash per set."""
-    return mixed(np.array([mixed(s).sum() for s in sets], dtype=np.uint64)).view(np.int64)
-
-
 def signatures(members: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of one set, and the largest overlap that each one leaves room for.
+    """Signatures of one set in rising order, and the largest overlap that each one leaves room for.
 
     ``level`` tells how frequent each member is in the corpus.
     """
     n = len(members)
     missing = n - least_overlap(n, percent)
-    order = np.lexsort((members, level))
+    order = np.argsort(level, kind="stable")
+    if level[order[missing]] < FREQUENT_LEVEL:
+        return members[order[: missing + 1]].view(np.int64), n - np.arange(missing + 1)
     ranked, frequent = members[order], level[order] >= FREQUENT_LEVEL
-    found, reach = [], []
+    found, reach, rare = [], [], 0
     # Sets that link may fall on both sides of a power of two; a set close to it stands in both size classes.
     for size in {n.bit_length(), (n * 100 // percent + 1).bit_length()}:
         salt, groups = np.uint64(size), max(1, (1 << size) * (100 - percent) // 1000)
@@ -100,15 +114,15 @@ def signatures(members: np.ndarray, level: np.ndarray, percent: int) -> tuple[np
         seen, first = np.unique(group, return_index=True)
         opens[first[seen >= 0]] = True
         end = int(np.searchsorted(np.cumsum(~opens), missing + 1)) + 1
-        alone = np.flatnonzero(group[:end] < 0)
-        found.append(mixed(ranked[alone] + salt))
-        reach.append(n - alone)
+        rare = max(rare, int(np.count_nonzero(group[:end] < 0)))
         for g in seen[seen >= 0]:
             own = np.flatnonzero(group[:end] == g)
             i, j = (own[k] for k in np.triu_indices(len(own), 1))
             found.append(mixed(mixed(ranked[i]) + ranked[j] + salt))
             # Every other group may have one common member further up.
             reach.append(n - i + groups - 1)
+    found.append(ranked[:rare])
+    reach.append(n - np.arange(rare))
     return np.concatenate(found).view(np.int64), np.concatenate(reach)
 
 
@@ -119,28 +133,32 @@ def _describe(docs: DataFrame, n: int, most: int = 4_000_000) -> DataFrame:
     """
     columns = ["doc_id", "n_shingles", "set_id", "sketch", "slot", "times"]
 
-    def repeated(sets: dict[int, np.ndarray]) -> pd.DataFrame:
-        members, times = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+    def repeated(held: list[np.ndarray]) -> pd.DataFrame:
+        members, times = np.unique(np.concatenate(held), return_counts=True)
         often = times > 1
         slots = pd.DataFrame({"slot": (members[often] >> np.uint64(44)).astype(np.int64), "times": times[often]})
         return slots.groupby("slot", as_index=False).max().assign(doc_id=0, n_shingles=0, set_id=0, sketch=None)[columns]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = {}, 0
+        held, size, counted = [], 0, set()
         for pdf in batches:
             ids = pdf["doc_id"].to_numpy()
             for first, texts in text_blocks(pdf["text"]):
-                sets = shingle_sets(texts, n)
-                whole = set_ids(sets)
+                members, bounds = shingle_sets(texts, n)
+                whole = set_ids(members, bounds)
                 yield pd.DataFrame({
-                    "doc_id": ids[first : first + len(texts)], "n_shingles": [len(s) for s in sets], "set_id": whole,
-                    "sketch": [parity_sketch(s).tobytes() for s in sets], "slot": -1, "times": 0,
+                    "doc_id": ids[first : first + len(texts)], "n_shingles": np.diff(bounds), "set_id": whole,
+                    "sketch": parity_sketches(members, bounds), "slot": -1, "times": 0,
                 })
-                held |= {int(i): s for i, s in zip(whole, sets)}
-                size += sum(map(len, sets))
+                # Equal sets count once, so that only shared passages make an n-gram frequent.
+                sets = pd.Series(whole)
+                new = ~(sets.duplicated() | sets.isin(counted)).to_numpy()
+                counted.update(whole.tolist())
+                held.append(members[np.repeat(new, np.diff(bounds))])
+                size += len(held[-1])
                 if size >= most:
                     yield repeated(held)
-                    held, size = {}, 0
+                    held, size, counted = [], 0, set()
         if held:
             yield repeated(held)
 
@@ -155,19 +173,22 @@ def _postings(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Data
         seen: set[int] = set()
         for pdf in batches:
             for _, texts in text_blocks(pdf["text"]):
-                out = []
-                sets = shingle_sets(texts, n)
-                for set_id, members in zip(set_ids(sets).tolist(), sets):
-                    if len(members) and set_id not in seen:
+                members, bounds = shingle_sets(texts, n)
+                level = shared.value[(members >> np.uint64(44)).astype(np.int64)]
+                sums = np.append(0, np.cumsum(level, dtype=np.int64))
+                ids, out, rows = set_ids(members, bounds), [], []
+                for i, (set_id, a, b) in enumerate(zip(ids.tolist(), bounds.tolist(), bounds[1:].tolist())):
+                    if a < b and set_id not in seen:
                         seen.add(set_id)
-                        level = shared.value[(members >> np.uint64(44)).astype(np.int64)]
-                        found, reach = signatures(members, level, percent)
-                        out.append((found, reach, set_id, len(members), int(16 * level.mean())))
+                        out.append(signatures(members[a:b], level[a:b], percent))
+                        rows.append(i)
                 if out:
-                    sizes = [len(x[0]) for x in out]
+                    rows = np.repeat(rows, [len(x[0]) for x in out])
+                    sizes = np.diff(bounds)
+                    typical = 16 * np.diff(sums[bounds]) // np.maximum(sizes, 1)
                     yield pd.DataFrame({
-                        "signature": np.concatenate([x[0] for x in out]), "set_id": np.repeat([x[2] for x in out], sizes), "n": np.repeat([x[3] for x in out], sizes),
-                        "reach": np.concatenate([x[1] for x in out]), "typical": np.repeat([x[4] for x in out], sizes),
+                        "signature": np.concatenate([x[0] for x in out]), "set_id": ids[rows], "n": sizes[rows],
+                        "reach": np.concatenate([x[1] for x in out]), "typical": typical[rows],
                     })
 
     return docs.select("text").mapInPandas(post, "signature long, set_id long, n int, reach int, typical int")
@@ -191,8 +212,9 @@ def _members_of(docs: DataFrame, ids: DataFrame, n: int, bits: int = 1 << 24) ->
             pdf = pdf[(shared.value[at >> 6] >> (at & 63)) & 1 == 1]
             ids = pdf["doc_id"].to_numpy()
             for first, texts in text_blocks(list(pdf["text"])):
-                sets = shingle_sets(texts, n)
-                yield pd.DataFrame({"doc_id": ids[first : first + len(texts)], "set_id": set_ids(sets), "members": [s.tobytes() for s in sets]})
+                members, bounds = shingle_sets(texts, n)
+                sets = [members[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                yield pd.DataFrame({"doc_id": ids[first : first + len(texts)], "set_id": set_ids(members, bounds), "members": sets})
 
     built = docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(build, "doc_id long, set_id long, members binary")
     return built.join(ids, "doc_id", "left_semi").select("set_id", "members").dropDuplicates(["set_id"])
@@ -221,6 +243,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
 
     near = sides(pairs, sets.select("set_id", "n_shingles", "sketch"))
     near = written(near.where(possible("sketch_a", "sketch_b", "n_shingles_a", "n_shingles_b")).select("a", "b"), "near-pairs")
+    if near.isEmpty():
+        return near
     ends = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     members = written(_members_of(docs, sets.join(ends, "set_id", "left_semi").select("doc_id"), n), "near-sets")
     return written(sides(near, members).where(linked("members_a", "members_b")).select("a", "b"), "near-links")
@@ -242,13 +266,10 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     sets = written(rows.where("n_shingles > 0").dropDuplicates(["set_id"]), "near-distinct")
 
     postings = written(_postings(docs, n, percent, levels), "near-postings")
-    lists = written(
-        postings.groupBy("signature")
-        .agg(F.max(F.struct("typical", "set_id", "n", "reach")).alias("lead"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low < high").select("signature", "lead"),
-        "near-lists",
-    )
-    shared = written(postings.join(lists, "signature"), "near-shared").dropDuplicates(["signature", "set_id"])
+    lists = postings.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    shared = written(postings.join(written(lists.select("signature"), "near-lists"), "signature").dropDuplicates(["signature", "set_id"]), "near-shared")
+    leads = shared.groupBy("signature").agg(F.max(F.struct("typical", "set_id", "n", "reach")).alias("lead"))
+    shared = written(shared.join(written(leads, "near-leads"), "signature"), "near-led")
 
     def fits(a: str, b: str) -> str:
         return f"least({a}.reach, {b}.reach) * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
@@ -269,7 +290,11 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         f"x.signature = y.signature and x.own != y.own and (y.own = y.main or x.set_id < y.set_id) and {fits('x', 'y')}"
     ))
     second = _verified(left.select(*ordered("x.set_id", "y.set_id")).distinct(), sets, docs, n, percent)
-    final = connected_components(links.unionByName(second), "a", "b").withColumnRenamed("node", "set_id")
+    if second.isEmpty():
+        final = groups
+    else:
+        final = connected_components(second.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), "a", "b")
+    final = final.withColumnRenamed("node", "set_id")
 
     # The least doc_id of each set, then of each group.
     least = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
