@@ -3,9 +3,8 @@
 The probability of a word is factored into that of its class and that of the word within its
 class. The most frequent tokens are classes of their own, all others are classed by
 their last letters. A softmax over the classes looks at hashed features of the words before: the last
-word, the one before it (a skip), and pairs of classes next to each other and with a gap. Within
-a class, words follow their smoothed counts, since an open vocabulary of many millions
-leaves no room for weights of each.
+word, the one before it (a skip), and the classes of both together. Within a class, words follow
+their smoothed counts, since an open vocabulary of many millions leaves no room for weights of each.
 
 Counts cover all training documents. Training is distributed: in each round, every task starts from the shared weights, makes
 gradient steps on its own documents of that round, and sends back what it changed; Spark averages the changes
@@ -26,10 +25,10 @@ from pyspark.sql import functions as F
 from spokewise.llm.words import hashed_words, mixed, text_blocks
 from spokewise.session import written
 
-HEAD = 31
-CLASSES = 64
+HEAD = 15
+CLASSES = 32
 SLOTS = 4096
-FEATURES = 4
+FEATURES = 3
 FREQUENT = 1 << 19
 END = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,27 +111,35 @@ def features_of(h: np.ndarray, c: np.ndarray, of: np.ndarray) -> np.ndarray:
 
     slot = 1 + (mixed(h) % np.uint64(SLOTS - 1)).astype(np.int64)
     c = c + 1
-    pairs = [back(slot, 1), back(slot, 2), (back(c, 1) * (CLASSES + 1) + back(c, 2)) % SLOTS, (back(c, 1) * (CLASSES + 1) + back(c, 3)) % SLOTS]
+    pairs = [back(slot, 1), back(slot, 2), back(c, 1) * (CLASSES + 1) + back(c, 2)]
     return np.column_stack([p + i * SLOTS for i, p in enumerate(pairs)])
 
 
-def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities, one row per token."""
-    logits = bias + weights[features[:, 0]]
-    for k in range(1, features.shape[1]):
-        logits += weights[features[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """One row of class scores per token. They stay far from overflow, since steps shrink as a class becomes certain."""
+    out = weights[features[:, 0]]
+    for column in features.T[1:]:
+        out += weights[column]
+    out += bias
+    return out
+
+
+def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class."""
+    logits = _logits(weights, bias, features)
+    return logits[np.arange(len(classes)), classes] - np.log(np.exp(logits).sum(axis=1))
 
 
 def gradient_step(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """Move the weights of the features seen towards the classes seen, in place."""
-    error = -np.exp(class_log_probabilities(weights, bias, features))
+    error = np.exp(_logits(weights, bias, features))
+    error /= -error.sum(axis=1, keepdims=True)
     error[np.arange(len(classes)), classes] += 1
+    error = np.ascontiguousarray(error.T)
     for column in features.T:
-        order = np.argsort(column, kind="stable")
+        order = np.argsort(column.astype(np.uint16), kind="stable")
         rows, first, n = np.unique(column[order], return_index=True, return_counts=True)
-        weights[rows] += rate * np.add.reduceat(error[order], first, axis=0) / (n[:, None] + 5.0)
+        weights[rows] += (np.add.reduceat(error.take(order, axis=1), first, axis=1) * (rate / (n + 5.0))).T
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch: int = 16384, rate: float = 0.6) -> tuple[np.ndarray, np.ndarray]:
@@ -192,9 +199,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 x = features_of(h, c, of)
                 model = np.empty(len(c))
                 for at in range(0, len(c), 16384):
-                    p = class_log_probabilities(weights, bias, x[at : at + 16384])
-                    model[at : at + 16384] = p[np.arange(len(p)), c[at : at + 16384]] / np.log(10)
-                model -= within[c]
+                    model[at : at + 16384] = class_log_probabilities(weights, bias, x[at : at + 16384], c[at : at + 16384])
+                model = model / np.log(10) - within[c]
                 word = h.view(np.int64)
                 at = np.minimum(np.searchsorted(known.words, word), max(len(known.words) - 1, 0))
                 common = known.words[at] == word if len(known.words) else np.zeros(len(word), dtype=bool)
