@@ -84,7 +84,8 @@ def with_next(df: DataFrame, key: str, columns: list[str], rows_per_bucket: int
     # The top row of a range also ends the range above it; that of the highest range ends the lowest.
     ends = [(r.top, tops[(i + 1) % len(tops)].b) for i, r in enumerate(tops)]
     ends = F.broadcast(df.sparkSession.createDataFrame(ends, "top bigint, ends int"))
-    repeated = df.join(ends, F.col(key) == F.col("top")).drop("top")
+    # The plain filter reaches the scan, so nothing else is computed a second time.
+    repeated = df.where(F.col(key).isin([r.top for r in tops])).join(ends, F.col(key) == F.col("top")).drop("top")
     both = df.withColumn("range", bucket).withColumn("end", F.lit(0)).unionByName(
         repeated.dropDuplicates([key]).withColumnRenamed("ends", "range").withColumn("end", F.lit(1))
     )
