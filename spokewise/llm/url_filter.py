@@ -75,7 +75,7 @@ def _weighted(links: DataFrame, kind: str, source: str, target: str) -> DataFram
     return links.join(out, source).select(F.lit(kind).alias("kind"), F.col(source).alias("source"), F.col(target).alias("target"), (F.col("n") / F.col("all")).alias("weight"))
 
 
-def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], most_distrust: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], most_distrust: float = 0.6) -> DataFrame:
     """A verdict for every page.
 
     ``pages`` needs ``page_id`` and ``url``; ``links`` holds ``(source, target)`` hosts. Returns ``page_id``, ``host``,
