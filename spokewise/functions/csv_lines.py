@@ -14,8 +14,10 @@ uses, not for the width of the line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# Possessive repeats never step back, so fields of any length match in constant stack space.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = f",({QUOTED}(?=,|$)|[^,]*)"
+QUOTED_PATTERN = f"^{QUOTED}$"
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 

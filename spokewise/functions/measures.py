@@ -5,6 +5,7 @@ Sums that must be exact are taken over integers (seconds) and divided once.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +16,22 @@ SECONDS_PER_DAY = 86400
 CASUAL_LABELS = ("Customer", "casual")
 MEMBER_LABELS = ("Subscriber", "member")
 
-# Pay-per-ride tariff: unlock fee in dollars, then dollars per minute by bike type.
-UNLOCK_FEE = 1.0
-RATE_PER_MINUTE = {"electric_bike": 0.42, "docked_bike": 0.42, "classic_bike": 0.17}
+@dataclass(frozen=True)
+class Tariff:
+    """Pay-per-ride prices in dollars: to unlock a bike, then per minute by bike type."""
+
+    unlock_fee: float = 1.0
+    electric: float = 0.42
+    docked: float = 0.42
+    classic: float = 0.17
+
+    def per_minute(self, bike_type: str = "bike_type", others: float | None = None) -> Column:
+        """Rate of a bike type; types without a price get ``others``."""
+        rate = F.lit(others).cast("double")
+        for kind, price in (("electric", self.electric), ("docked", self.docked), ("classic", self.classic)):
+            rate = F.when(F.col(bike_type) == f"{kind}_bike", F.lit(price)).otherwise(rate)
+        return rate
+
 
 # Right-closed age bins used by the rider analyses; the first bin also holds 0.
 AGE_BIN_EDGES = (0, 15, 18, 21, 24, 27, 30, 35, 40, 45, 50, 55, 60, 70, 90)
@@ -28,7 +42,13 @@ METRES_PER_DEGREE = 111000.0
 
 def signed_seconds(start: str = "started_at", end: str = "ended_at") -> Column:
     """End minus start in whole seconds; negative when a trip ends before it starts."""
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end))
+
+    def of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    # Days and clock times, so that the session's time zone has no say.
+    a, b = F.col(start), F.col(end)
+    return F.datediff(b, a).cast("long") * SECONDS_PER_DAY + of_day(b) - of_day(a)
 
 
 def wrapped_seconds(start: str = "started_at", end: str = "ended_at") -> Column:
@@ -36,9 +56,9 @@ def wrapped_seconds(start: str = "started_at", end: str = "ended_at") -> Column:
     return F.pmod(signed_seconds(start, end), F.lit(SECONDS_PER_DAY))
 
 
-def wrapped_minutes_rounded(start: str = "started_at", end: str = "ended_at") -> Column:
-    """Wrapped duration in minutes, rounded half to even to a whole minute."""
-    return F.bround(wrapped_seconds(start, end) / 60.0, 0)
+def minutes_rounded(wrap: bool = True) -> Column:
+    """Duration in minutes, wrapped to one day or signed, rounded half to even to a whole minute."""
+    return F.bround((wrapped_seconds() if wrap else signed_seconds()) / 60.0, 0)
 
 
 def rider_class(label: str = "rider_label") -> Column:
@@ -55,15 +75,6 @@ def is_member(label: str = "rider_label") -> Column:
     return F.col(label).isin(*MEMBER_LABELS)
 
 
-def rate_per_minute(bike_type: str = "bike_type", default: float | None = None) -> Column:
-    """Per-minute rate of a bike type; other types get ``default`` (NULL if None)."""
-    c = F.col(bike_type)
-    expr = None
-    for kind, rate in RATE_PER_MINUTE.items():
-        expr = (F.when(c == kind, F.lit(rate)) if expr is None else expr.when(c == kind, F.lit(rate)))
-    return expr.otherwise(F.lit(default)) if default is not None else expr
-
-
 def age_bin(age: str = "age", top: float = 100, edges: Sequence[int] = AGE_BIN_EDGES) -> Column:
     """1-based bin of right-closed ``edges + (top,)``; bin 1 is ``[edges[0], edges[1]]``.
 

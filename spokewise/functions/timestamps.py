@@ -52,19 +52,3 @@ def _build(parts: Column, year: int, month: int, day: int, has_seconds: Column)
     second = F.when(has_seconds, part(6)).otherwise(F.lit(0))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(in_range, F.try_make_timestamp_ntz(part(year), part(month), part(day), hour, minute, second))
-
-
-def parse_naive_timestamp(value: Column, slashed: bool = True, seconds_required: bool = False) -> Column:
-    """Parse text into ``timestamp_ntz``; text in no accepted layout gives NULL.
-
-    ``slashed`` admits the ``M/d/yyyy`` layouts; ``seconds_required`` rejects
-    times without seconds.
-    """
-    tail = f":{_D}$" if seconds_required else f"(?::{_D})?$"
-    parts = F.split(value, "[-/ :]")
-    has_seconds = F.size(parts) == 6
-    dashed = F.when(value.rlike(DASHED + tail), _build(parts, 1, 2, 3, has_seconds))
-    if not slashed:
-        return dashed
-    slashed_ts = F.when(value.rlike(SLASHED + tail), _build(parts, 3, 1, 2, has_seconds))
-    return F.when(value.contains("/"), slashed_ts).otherwise(dashed)

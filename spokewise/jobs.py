@@ -13,11 +13,11 @@ session's checkpoint folder, in a fresh sub-folder per run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import fleet, forecast, ingest, money, quality, riders, stations
-from spokewise.schema import ALL_YEARS, LEGACY_YEARS, MODERN_YEARS
+from spokewise.plans import fleet, forecast, ingest, money, quality, riders, stations, usage
+from spokewise.schema import LEGACY_YEARS, MODERN_YEARS
 from spokewise.session import new_work_path
 from spokewise.sources import trip_store
-from spokewise.sources.raw_lines import LEGACY_LINES, MODERN_LINES, STATION_LINES, read_named_table
+from spokewise.sources.raw_lines import LEGACY_LINES, MODERN_LINES, STATION_LINES, read_named_table, table_path
 from spokewise.streaming import trip_stream
 
 
@@ -33,8 +33,13 @@ def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named_table(spark, data_dir, STATION_LINES)
 
 
-def trips(spark: SparkSession, data_dir: str, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
-    """Canonical trips of ``years`` from the raw lines of ``data_dir``."""
+def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planning figures as ``(series, ds, y)``."""
+    return spark.read.parquet(table_path(data_dir, "metric_series"))
+
+
+def trips(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Canonical trips from the raw lines of ``data_dir``; of all files, or of those of ``years``."""
     return ingest.canonical_trips(
         legacy_lines(spark, data_dir), modern_lines(spark, data_dir), station_lines(spark, data_dir), years
     )
@@ -80,13 +85,20 @@ def unified_trips(spark, data_dir):
     return trip_store.read_trips(spark, path)
 
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> trip_stream.Source:
+    """Where a line table's files arrive: in the folder that is the table, or as one file among others."""
+    path = table_path(data_dir, table)
+    first = read_named_table(spark, data_dir, table).select("_metadata.file_path").first()
+    return (data_dir, f"{table}.parquet") if first and first[0].endswith(f"/{table}.parquet") else path
+
+
 def stream_trip_files(spark, data_dir):
     """Stream both trip line tables into a fresh stored table and return it."""
     base = new_work_path(spark, "trips-stream")
     return trip_stream.stream_trip_files(
         spark,
-        (data_dir, f"{LEGACY_LINES}.parquet"),
-        (data_dir, f"{MODERN_LINES}.parquet"),
+        _stream_source(spark, data_dir, LEGACY_LINES),
+        _stream_source(spark, data_dir, MODERN_LINES),
         station_lines(spark, data_dir),
         f"{base}/table",
         f"{base}/checkpoint",
@@ -384,3 +396,43 @@ def forecast_mileage(spark, data_dir):
 
 def forecast_seasonal_trend(spark, data_dir):
     return forecast.forecast_seasonal_trend(trips(spark, data_dir))
+
+
+def forecast_series(spark, data_dir):
+    return forecast.forecast_series(metric_series(spark, data_dir))
+
+
+def forecast_additive(spark, data_dir):
+    return forecast.forecast_additive(metric_series(spark, data_dir))
+
+
+# Use of bikes and links --------------------------------------------------------
+
+
+def _positionless(spark, data_dir):
+    """Trips of both eras without station coordinates, which these jobs do not need."""
+    return ingest.canonical_trips(legacy_lines(spark, data_dir), modern_lines(spark, data_dir), None)
+
+
+def latest_trips(spark, data_dir):
+    return usage.latest_trips(_positionless(spark, data_dir))
+
+
+def route_traffic(spark, data_dir):
+    return usage.route_traffic(_positionless(spark, data_dir))
+
+
+def bike_relocations(spark, data_dir):
+    return usage.bike_relocations(_positionless(spark, data_dir))
+
+
+def peak_bikes_in_use(spark, data_dir):
+    return usage.peak_bikes_in_use(_positionless(spark, data_dir))
+
+
+def station_daily_net_flow(spark, data_dir):
+    return stations.station_daily_net_flow(_positionless(spark, data_dir))
+
+
+def monthly_trips_by_rider_class(spark, data_dir):
+    return riders.monthly_trips_by_rider_class(trips(spark, data_dir))

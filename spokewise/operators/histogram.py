@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.session import written
+
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, out: str = "count") -> DataFrame:
     """Counts of ``value`` in ``bins`` equal-width bins over its range.
@@ -11,8 +13,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, out: str = "coun
     also holds the maximum. When all values are equal the range is widened by
     0.5 on each side. Empty bins appear with 0; with no values there are no
     rows. The range is one global aggregate; rows are then binned against it
-    as scalar subqueries and counted with a partial aggregate.
+    as scalar subqueries and counted with a partial aggregate. The values are
+    written out first, so what they come from is computed once.
     """
+    df = written(df.select(value), "histogram-values")
     v = F.col(value)
     rng = df.agg(F.min(v).alias("_min"), F.max(v).alias("_max")).where(F.col("_min").isNotNull())
     rng = rng.select(

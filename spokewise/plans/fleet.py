@@ -8,7 +8,7 @@ shuffle; the year-level steps then work on a handful of rows. NULL bike ids
 form one bike, as an empty id did in the raw logs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import great_circle_km, signed_seconds
@@ -22,6 +22,7 @@ REPAIR_LIMIT_KM = 10000.0
 ELECTRIC_SHARE = 0.6
 REPAIR_PRICE = {"electric": 80.0, "classic": 60.0}
 PURCHASE_PRICE = {"electric": 2000.0, "classic": 1500.0}
+PURCHASE_YEARS = 7
 
 
 def _legacy(trips: DataFrame, years: tuple[int, int] = LEGACY_YEARS) -> DataFrame:
@@ -73,15 +74,15 @@ def fleet_mileage_by_year(trips: DataFrame, speed_kmh: float = SPEED_KMH) -> Dat
     )
 
 
-def _repairs_due(km_seconds, speed_kmh: float, limit_km: float):
-    # floor(km / limit) with km = seconds * speed / 3600, in one division.
-    return F.floor(km_seconds * speed_kmh / (3600.0 * limit_km))
+def repairs_due(seconds: Column, speed_kmh: float, limit_km: float) -> Column:
+    """Whole multiples of ``limit_km`` ridden in ``seconds``, in one division."""
+    return F.floor(seconds * speed_kmh / (3600.0 * limit_km))
 
 
 def yearly_repairs(trips: DataFrame, limit_km: float = REPAIR_LIMIT_KM, speed_kmh: float = SPEED_KMH) -> DataFrame:
     """Repairs per year, mileage restarting each year: sum over bikes of ``floor(km / limit_km)``."""
     return bike_seconds(trips).groupBy("year").agg(
-        F.sum(_repairs_due(F.col("seconds"), speed_kmh, limit_km)).cast("bigint").alias("repairs")
+        F.sum(repairs_due(F.col("seconds"), speed_kmh, limit_km)).cast("bigint").alias("repairs")
     )
 
 
@@ -133,7 +134,7 @@ def lifetime_repairs_by_year(trips: DataFrame, limit_km: float = REPAIR_LIMIT_KM
     bikes = bike_seconds(trips).withColumn("_bike", F.coalesce(F.col("bike_id"), F.lit("")))
     w = Window.partitionBy("_bike").orderBy("year")
     life = F.sum("seconds").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    due = bikes.select("year", "_bike", _repairs_due(life, speed_kmh, limit_km).alias("_due"))
+    due = bikes.select("year", "_bike", repairs_due(life, speed_kmh, limit_km).alias("_due"))
     step = due.select("year", (F.col("_due") - F.lag("_due", 1, 0).over(w)).alias("_new"))
     return step.groupBy("year").agg(F.sum("_new").cast("bigint").alias("repairs"))
 
@@ -161,7 +162,7 @@ def mean_purchase_cost(
     electric_share: float = ELECTRIC_SHARE,
     electric: float = PURCHASE_PRICE["electric"],
     classic: float = PURCHASE_PRICE["classic"],
-    years: int = 7,
+    years: int = PURCHASE_YEARS,
     span: tuple[int, int] = LEGACY_YEARS,
 ) -> DataFrame:
     """Mean new bikes per year over ``years`` and their cost at the blended price."""

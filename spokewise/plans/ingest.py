@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.csv_lines import csv_fields, field, first_year_in, is_digits, text, to_number
 from spokewise.functions.timestamps import layout_kind, split_parts, timestamp_from_parts
-from spokewise.operators.broadcast import bounded_broadcast
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS, TRIPS_COLUMNS, TRIPS_SCHEMA
 
 _TYPES = {f.name: f.dataType for f in TRIPS_SCHEMA.fields}
@@ -35,7 +34,6 @@ LEGACY_LAYOUT = {
     "gender": -2,
     "birth_year": -1,
 }
-LEGACY_WIDTH = 12
 
 MODERN_LAYOUT = {
     "trip_id": 0,
@@ -59,21 +57,6 @@ def _null(name: str):
     return F.lit(None).cast(_TYPES[name]).alias(name)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a line table over all cores when its files give fewer input splits than cores.
-
-    Parsing is CPU-bound, so a few large files would otherwise be parsed by a
-    few tasks. A large input already has many splits and is left as it is, so
-    no shuffle is added at scale. Streaming inputs are left as they are.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _split(lines: DataFrame) -> DataFrame:
     """Lines with their raw CSV fields as ``_f``, split once per line.
 
@@ -81,7 +64,7 @@ def _split(lines: DataFrame) -> DataFrame:
     predicates on ``_f`` below a generator, so it cannot copy the regular
     expression into the filters that read fields.
     """
-    return spread_lines(lines).select("file_name", F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
+    return lines.select("file_name", F.explode(F.array(csv_fields(F.col("line")))).alias("_f"))
 
 
 def _barrier(df: DataFrame) -> DataFrame:
@@ -174,7 +157,7 @@ def modern_fields(lines: DataFrame) -> DataFrame:
     raw = _with_times(_raw_fields(lines, MODERN_LAYOUT), slashed=False, seconds_required=True)
     typed = raw.select(
         "file_name",
-        F.col("_raw_trip_id").alias("trip_id"),
+        text(F.col("_raw_trip_id")).alias("trip_id"),
         text(F.col("_raw_bike_type")).alias("bike_type"),
         "started_at",
         "ended_at",
@@ -226,7 +209,8 @@ def station_dimension(lines: DataFrame) -> DataFrame:
     """One station record per numeric id from all station snapshot lines.
 
     A line is valid when its id is all digits (quoted ids are accepted), its
-    name is non-empty and both coordinates are numbers. Among the valid lines
+    name is non-empty and both coordinates are numbers; ids beyond 64 bits are
+    dropped. Among the valid lines
     of an id the least ``(file_name, name, lat, lng)`` wins, which makes the
     choice independent of file order. Two ids may share a name.
     """
@@ -248,23 +232,26 @@ def station_dimension(lines: DataFrame) -> DataFrame:
         & F.col("rec.lat").isNotNull()
         & F.col("rec.lng").isNotNull()
     )
-    best = valid.groupBy(F.col("id").cast("bigint").alias("station_id")).agg(F.min("rec").alias("rec"))
-    return best.where(F.col("station_id").isNotNull()).select(
+    numbered = valid.select(F.col("id").try_cast("bigint").alias("station_id"), "rec").where("station_id is not null")
+    return numbered.groupBy("station_id").agg(F.min("rec").alias("rec")).select(
         "station_id", F.col("rec.name").alias("name"), F.col("rec.lat").alias("lat"), F.col("rec.lng").alias("lng")
     )
 
 
-def enrich_coordinates(trips: DataFrame, stations: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def enrich_coordinates(trips: DataFrame, stations: DataFrame, unique_names: bool = False) -> DataFrame:
     """Attach start and end coordinates by exact station name.
 
     A name held by ``k`` station ids yields ``k`` matches, so a trip whose
     start name has ``k`` ids and end name ``m`` ids becomes ``k * m`` rows; a
-    side without a match keeps one row with NULL coordinates. The dimension is
-    broadcast after a size check, so the trips never shuffle and hot stations
-    cause no skew.
+    side without a match keeps one row with NULL coordinates. ``unique_names``
+    keeps only the least station id of each name, so that no trip multiplies.
+    A small dimension is broadcast by Spark's own size limit; trips then do not
+    shuffle.
     """
+    if unique_names:
+        record = F.struct("station_id", "lat", "lng")
+        stations = stations.groupBy("name").agg(F.min(record).alias("s")).select("name", "s.lat", "s.lng")
     dim = stations.select("name", "lat", "lng")
-    dim = bounded_broadcast(dim) if max_broadcast_rows is None else bounded_broadcast(dim, max_broadcast_rows)
     start = dim.select(F.col("name").alias("_sn"), F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
     end = dim.select(F.col("name").alias("_en"), F.col("lat").alias("_elat"), F.col("lng").alias("_elng"))
     joined = trips.join(start, trips["start_station"] == start["_sn"], "left").join(
@@ -292,24 +279,27 @@ def canonical_trips(
     """Canonical trips from raw lines, as one lazy plan.
 
     ``years`` (inclusive) selects source years; an era whose years lie outside
-    the range is not read at all, and the year predicate is pushed to the scan
-    of the other. Legacy trips are enriched with coordinates.
+    the range is not read at all, and of the other only lines of files with a
+    year in the range are parsed. Without ``years`` all lines count, those of
+    files without a year too. Legacy trips are enriched with coordinates.
     """
     parts = []
+
+    def chosen(lines: DataFrame, era: tuple[int, int]) -> DataFrame:
+        return lines if years is None else lines.where(first_year_in(F.col("file_name"), *era).between(*years))
+
     if legacy_lines is not None and _overlaps(years, LEGACY_YEARS):
-        legacy = ingest_legacy_trips(legacy_lines)
+        legacy = ingest_legacy_trips(chosen(legacy_lines, LEGACY_YEARS))
         if station_lines is not None:
             legacy = enrich_coordinates(legacy, station_dimension(station_lines))
         parts.append(legacy)
     if modern_lines is not None and _overlaps(years, MODERN_YEARS):
-        parts.append(ingest_modern_trips(modern_lines))
+        parts.append(ingest_modern_trips(chosen(modern_lines, MODERN_YEARS)))
     if not parts:
         raise ValueError(f"no raw trip lines cover years {years}")
     trips = parts[0]
     for p in parts[1:]:
         trips = trips.unionByName(p)
-    if years is not None:
-        trips = trips.where(F.col("source_year").between(years[0], years[1]))
     return trips
 
 
@@ -391,7 +381,7 @@ SELECT *, width >= 13 AND trip_id IS DISTINCT FROM 'ride_id'
           AND started_at IS NOT NULL AND ended_at IS NOT NULL AS kept
 FROM (
   SELECT file_name,
-         {_sql_field(0)} AS trip_id,
+         nullif({_sql_field(0)}, '') AS trip_id,
          nullif({_sql_field(1)}, '') AS bike_type,
          {_sql_ts(_sql_field(2), False, True)} AS started_at,
          {_sql_ts(_sql_field(3), False, True)} AS ended_at,

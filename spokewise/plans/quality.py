@@ -36,17 +36,18 @@ def late_trips_by_year(trips: DataFrame) -> DataFrame:
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids on more than one row: copies, distinct variants and the years they are filed under.
 
-    Rows are first reduced to distinct (trip_id, row) pairs, shuffled on the
-    whole row, then counted per trip id with a partial aggregate; so one id
-    with very many copies or variants never lands in a single task as raw rows.
+    Ids are counted first; only rows of repeated ids are then compared in full.
+    These are reduced to distinct rows before the count per id, so an id with
+    very many copies never lands in a single task as raw rows.
     """
-    variants = trips.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = variants.groupBy("trip_id").agg(
+    repeated = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("trip_id").alias("_id"))
+    rows = trips.join(repeated, F.col("trip_id").eqNullSafe(F.col("_id")), "left_semi")
+    variants = rows.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return variants.groupBy("trip_id").agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("variants"),
         F.array_sort(F.collect_set("source_year")).alias("years"),
     )
-    return per_id.where(F.col("copies") > 1)
 
 
 def unmatched_station_names(legacy_trips: DataFrame, stations: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from spokewise.functions.measures import (
     age_bin_uppers,
     is_casual,
     is_member,
+    minutes_rounded,
     rider_class,
-    wrapped_minutes_rounded,
+    signed_seconds,
     wrapped_seconds,
 )
 from spokewise.operators.relational import fill_from_spine, top_k
@@ -45,9 +46,18 @@ def _upper(top: float, edges: Sequence[int] = AGE_BIN_EDGES, bin_col: str = "age
     return F.element_at(uppers, F.col(bin_col)).alias("upper")
 
 
-def _with_all_bins(df: DataFrame, n: int = len(AGE_BIN_EDGES)) -> DataFrame:
-    """Each row repeated once per age bin ``1..n`` (a fixed, small fan-out)."""
-    return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("age_bin"))
+def _binned(rows: DataFrame, key: str, top: int, value, *extra) -> DataFrame:
+    """One aggregate per key and age bin, all bins present: ``(key, *extra, age_bin, value)``.
+
+    ``value`` gives the aggregate for a condition. All bins are columns of one
+    aggregate over the rows, turned into rows afterwards, so the trips are read
+    once and keys without a trip in a bin need no join.
+    """
+    own = age_bin("age", top=top)
+    bins = [value(own == i) for i in range(1, len(AGE_BIN_EDGES) + 1)]
+    wide = rows.groupBy(key).agg(F.array(*bins).alias("_bins"), *extra)
+    long = wide.select("*", F.posexplode("_bins").alias("_at", "value")).drop("_bins")
+    return long.withColumn("age_bin", F.col("_at") + 1).drop("_at")
 
 
 def rider_class_by_year(trips: DataFrame, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
@@ -140,14 +150,20 @@ def round_trip_averages(trips: DataFrame, years_observed: float = 10.25) -> Data
     )
 
 
-def round_trip_locations(trips: DataFrame, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
-    """Distinct start positions of round trips."""
-    return (
+def round_trip_locations(
+    trips: DataFrame, years: tuple[int, int] = ALL_YEARS, limit: int | None = None, offset: int = 0
+) -> DataFrame:
+    """Distinct start positions of round trips; with ``limit`` or ``offset`` one page of them, by position."""
+    places = (
         _round_trip_flags(trips, years)
         .where(F.col("start_station") == F.col("end_station"))
         .select(F.col("start_lng").alias("lng"), F.col("start_lat").alias("lat"))
         .distinct()
     )
+    if limit is None and not offset:
+        return places
+    page = places.orderBy("lng", "lat").offset(offset)
+    return page if limit is None else page.limit(limit)
 
 
 def age_bin_by_rider_class(trips: DataFrame, years: tuple[int, int] = LEGACY_YEARS, max_age: int = 100) -> DataFrame:
@@ -162,21 +178,13 @@ def age_bin_by_rider_class(trips: DataFrame, years: tuple[int, int] = LEGACY_YEA
         .select(rider_class().alias("rider_class"), "age")
         .where(F.col("rider_class").isNotNull())
     )
-    counts = rows.groupBy("rider_class", age_bin("age", top=max_age).alias("age_bin")).agg(
-        F.count(F.lit(1)).alias("trips"), F.max("age").alias("_max")
-    )
-    tops = counts.groupBy("rider_class").agg(F.max("_max").alias("_top"))
-    grid = _with_all_bins(tops).select("*", _upper(max_age))
-    out = grid.join(counts.drop("_max"), ["rider_class", "age_bin"], "left")
-    last = len(AGE_BIN_EDGES)
-    return out.select(
+    counts = _binned(rows, "rider_class", max_age, F.count_if, F.max("age").alias("_top"))
+    last = F.when(F.col("_top") <= 90, F.lit(100)).otherwise(F.col("_top"))
+    return counts.select(
         "rider_class",
         "age_bin",
-        F.when(F.col("age_bin") == last, F.when(F.col("_top") <= 90, F.lit(100)).otherwise(F.col("_top")))
-        .otherwise(F.col("upper"))
-        .cast("int")
-        .alias("upper"),
-        F.coalesce(F.col("trips"), F.lit(0)).alias("trips"),
+        F.when(F.col("age_bin") == len(AGE_BIN_EDGES), last).otherwise(_upper(max_age)).cast("int").alias("upper"),
+        F.col("value").alias("trips"),
     )
 
 
@@ -185,12 +193,17 @@ def _by_age_bin(trips: DataFrame, years: tuple[int, int], top: int, aggs: dict)
     counts = rows.groupBy(age_bin("age", top=top).alias("age_bin")).agg(
         *[expr.alias(name) for name, expr in aggs.items()]
     )
-    return F.broadcast(_bin_spine(trips.sparkSession, top)).join(counts, "age_bin", "left")
+    return _bin_spine(trips.sparkSession, top).join(counts, "age_bin", "left")
+
 
+def duration_by_age_bin(
+    trips: DataFrame, years: tuple[int, int] = LEGACY_YEARS, top: int = 100, wrap: bool = True
+) -> DataFrame:
+    """Mean trip minutes per age bin, each duration rounded half to even.
 
-def duration_by_age_bin(trips: DataFrame, years: tuple[int, int] = LEGACY_YEARS, top: int = 100) -> DataFrame:
-    """Mean trip minutes per age bin, each duration wrapped to one day and rounded half to even."""
-    out = _by_age_bin(trips, years, top, {"mean_minutes": F.avg(wrapped_minutes_rounded())})
+    Durations are wrapped to one day; with ``wrap=False`` they keep days and sign.
+    """
+    out = _by_age_bin(trips, years, top, {"mean_minutes": F.avg(minutes_rounded(wrap))})
     return out.select("age_bin", "upper", "mean_minutes")
 
 
@@ -278,31 +291,50 @@ def gender_age_share(trips: DataFrame, digits: int = 2, years: tuple[int, int] =
     return _rounded_share(counts, ["gender", "age"], [], digits)
 
 
-def duration_by_year_age_bin(trips: DataFrame, years: tuple[int, int] = ALL_YEARS, top: int = 150) -> DataFrame:
-    """Mean wrapped minutes per year and age bin; 15 rows per year present, NULL when empty."""
-    rows = _years(trips, years)
-    present = rows.select(F.col("source_year").alias("year")).distinct()
-    aged = rows.where((F.col("age") >= 0) & (F.col("age") <= top))
-    means = aged.groupBy(F.col("source_year").alias("year"), age_bin("age", top=top).alias("age_bin")).agg(
-        F.avg(wrapped_minutes_rounded()).alias("mean_minutes")
-    )
-    grid = _with_all_bins(present).select("*", _upper(top))
-    return grid.join(means, ["year", "age_bin"], "left").select("year", "age_bin", "upper", "mean_minutes")
+def duration_by_year_age_bin(
+    trips: DataFrame, years: tuple[int, int] = ALL_YEARS, top: int = 150, wrap: bool = True
+) -> DataFrame:
+    """Mean minutes per year and age bin; 15 rows per year present, NULL when empty."""
+    rows = _years(trips, years).select(F.col("source_year").alias("year"), "age", minutes_rounded(wrap).alias("_minutes"))
+    means = _binned(rows, "year", top, lambda own: F.avg(F.when(own, F.col("_minutes"))))
+    return means.select("year", "age_bin", _upper(top), F.col("value").alias("mean_minutes"))
 
 
-def duration_trend(trips: DataFrame, years: tuple[int, int] = ALL_YEARS, top: int = 150) -> DataFrame:
+def duration_trend(
+    trips: DataFrame, years: tuple[int, int] = ALL_YEARS, top: int = 150, wrap: bool = True
+) -> DataFrame:
     """Unweighted mean of each year's non-null age-bin means (each bin weighs the same)."""
-    return duration_by_year_age_bin(trips, years, top).groupBy("year").agg(F.avg("mean_minutes").alias("mean_minutes"))
+    means = duration_by_year_age_bin(trips, years, top, wrap)
+    return means.groupBy("year").agg(F.avg("mean_minutes").alias("mean_minutes"))
 
 
-def longest_trips(trips: DataFrame, year: int = 2019, k: int = 20) -> DataFrame:
-    """The ``k`` trips of a year with the longest wrapped duration; ties go to the larger numeric id."""
+def longest_trips(trips: DataFrame, year: int = 2019, k: int = 20, wrap: bool = True) -> DataFrame:
+    """The ``k`` longest trips of a year; ties go to the larger numeric id."""
+    seconds = wrapped_seconds() if wrap else signed_seconds()
     rows = trips.where(F.col("source_year") == year).select(
-        "trip_id", "started_at", "ended_at", "gender", "age", (wrapped_seconds() / 60.0).alias("minutes")
+        "trip_id", "started_at", "ended_at", "gender", "age", (seconds / 60.0).alias("minutes")
     )
     return top_k(rows, k, [F.desc("minutes"), F.desc(F.col("trip_id").try_cast("decimal(38,0)"))])
 
 
+def monthly_trips_by_rider_class(trips: DataFrame) -> DataFrame:
+    """Trips per calendar month of the start and rider class, without gaps: months without trips count 0."""
+    counts = (
+        trips.select(F.trunc("started_at", "month").alias("month"), rider_class().alias("rider_class"))
+        .where(F.col("rider_class").isNotNull())
+        .groupBy("month")
+        .agg(*[F.count_if(F.col("rider_class") == c).alias(c) for c in ("casual", "member")])
+    )
+    # One row per month from here on: each is followed by the empty months up to the next one.
+    after = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), F.col("month"))
+    months = counts.select("*", after.alias("_last")).select(
+        "*", F.explode(F.sequence("month", "_last", F.expr("interval 1 month"))).alias("_month")
+    )
+    own = F.col("_month") == F.col("month")
+    pairs = F.array(*[F.struct(F.lit(c).alias("rider_class"), F.when(own, F.col(c)).otherwise(0).alias("trips")) for c in ("casual", "member")])
+    return months.select(F.col("_month").alias("month"), F.inline(pairs))
+
+
 def mean_age_by_year(trips: DataFrame, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
     """Mean of non-null ages per year; NULL for years without ages."""
     return _years(trips, years).groupBy(F.col("source_year").alias("year")).agg(F.avg("age").alias("mean_age"))

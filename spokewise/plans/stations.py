@@ -6,13 +6,12 @@ station (or per station pair) with a map-side partial aggregate before any
 shuffle or join, so the hub's raw rows never meet in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import planar_metres
 from spokewise.operators.components import connected_components
 from spokewise.operators.histogram import equal_width_histogram
-from spokewise.operators.relational import modes, top_k
 from spokewise.plans.ingest import with_trips_sql
 from spokewise.schema import ALL_YEARS
 
@@ -61,40 +60,44 @@ def route_components(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
 
 def station_modal_bike_type(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
     """Departures per start station and its most used bike types (all ties, ascending)."""
-    rows = trips.where((F.col("source_year") == year) & F.col("start_station").isNotNull()).select(
-        F.col("start_station").alias("station"), "bike_type"
-    )
-    counts = rows.groupBy("station").agg(F.count(F.lit(1)).alias("trips"))
-    modal = modes(rows, ["station"], "bike_type", "modal_bike_types")
-    return counts.join(modal, "station", "left").select(
-        "station",
-        "trips",
-        F.coalesce(F.col("modal_bike_types"), F.array().cast("array<string>")).alias("modal_bike_types"),
+    rows = trips.where((F.col("source_year") == year) & F.col("start_station").isNotNull())
+    counts = rows.groupBy(F.col("start_station").alias("station"), "bike_type").agg(F.count(F.lit(1)).alias("_n"))
+    # A station has a handful of bike types.
+    typed = F.collect_list(F.when(F.col("bike_type").isNotNull(), F.struct("bike_type", "_n")))
+    per = counts.groupBy("station").agg(
+        F.sum("_n").alias("trips"), typed.alias("_types"), F.max(F.when(F.col("bike_type").isNotNull(), F.col("_n"))).alias("_most")
     )
+    modal = F.filter("_types", lambda t: t["_n"] == F.col("_most"))
+    return per.select("station", "trips", F.array_sort(F.transform(modal, lambda t: t["bike_type"])).alias("modal_bike_types"))
 
 
 def station_popularity_extremes(trips: DataFrame, year: int = NETWORK_YEAR, k: int = 10) -> DataFrame:
-    """The ``k`` busiest and ``k`` quietest start stations, ties by name ascending."""
-    modal = station_modal_bike_type(trips, year)
-    top = top_k(modal, k, [F.desc("trips"), F.asc("station")]).select(F.lit("top").alias("side"), "*")
-    bottom = top_k(modal, k, [F.asc("trips"), F.asc("station")]).select(F.lit("bottom").alias("side"), "*")
-    return top.unionByName(bottom)
+    """The ``k`` busiest and ``k`` quietest start stations, ties by name ascending.
+
+    Both ranks run over one row per station; a station may be on both sides.
+    """
+    ranked = station_modal_bike_type(trips, year).select(
+        "*",
+        F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("station"))).alias("_top"),
+        F.row_number().over(Window.orderBy(F.asc("trips"), F.asc("station"))).alias("_bottom"),
+    )
+    sides = F.array_compact(F.array(F.when(F.col("_top") <= k, F.lit("top")), F.when(F.col("_bottom") <= k, F.lit("bottom"))))
+    return ranked.select(F.explode(sides).alias("side"), "station", "trips", "modal_bike_types")
 
 
 def station_centroid_distance(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
     """Per start station: trips, position (separate maxima), the unweighted centre and the distance to it.
 
-    The centre is a global aggregate over the per-station rows, attached as
-    scalar subqueries.
+    The centre is a window over the per-station rows, so the trips are read once.
     """
     per = (
         trips.where((F.col("source_year") == year) & F.col("start_station").isNotNull())
         .groupBy(F.col("start_station").alias("station"))
         .agg(F.count(F.lit(1)).alias("trips"), F.max("start_lat").alias("lat"), F.max("start_lng").alias("lng"))
     )
-    centre_lat = per.agg(F.coalesce(F.sum("lat"), F.lit(0.0)) / F.count(F.lit(1))).scalar()
-    centre_lng = per.agg(F.coalesce(F.sum("lng"), F.lit(0.0)) / F.count(F.lit(1))).scalar()
-    out = per.select("*", centre_lat.alias("centre_lat"), centre_lng.alias("centre_lng"))
+    everywhere = Window.partitionBy()
+    centre = {c: F.coalesce(F.sum(c).over(everywhere), F.lit(0.0)) / F.count(F.lit(1)).over(everywhere) for c in ("lat", "lng")}
+    out = per.select("*", centre["lat"].alias("centre_lat"), centre["lng"].alias("centre_lng"))
     return out.select(
         "station",
         "trips",
@@ -120,11 +123,21 @@ def strong_stations(trips: DataFrame, year: int = NETWORK_YEAR, min_trips: int =
     )
 
 
+def _both_ends(trips: DataFrame) -> DataFrame:
+    """``(station, day, departure, arrival)`` for each end of each trip."""
+
+    def end(station: str, at: str, departure: int):
+        return F.struct(
+            F.col(station).alias("station"), F.to_date(at).alias("day"), F.lit(departure).alias("departure"), F.lit(1 - departure).alias("arrival")
+        )
+
+    return trips.select(F.inline(F.array(end("start_station", "started_at", 1), end("end_station", "ended_at", 0))))
+
+
 def station_net_flow(trips: DataFrame, year: int = NETWORK_YEAR, keep_one_sided: bool = False) -> DataFrame:
     """Departures minus arrivals per station; by default only stations seen at both ends.
 
-    Both sides are aggregated before the join, so the join sees one row per
-    station and side.
+    Each trip counts once at either end, in one aggregate per station.
     """
     rows = trips.where(
         (F.col("source_year") == year)
@@ -132,12 +145,17 @@ def station_net_flow(trips: DataFrame, year: int = NETWORK_YEAR, keep_one_sided:
         & F.col("start_station").isNotNull()
         & F.col("end_station").isNotNull()
     )
-    dep = rows.groupBy(F.col("start_station").alias("station")).agg(F.count(F.lit(1)).alias("departures"))
-    arr = rows.groupBy(F.col("end_station").alias("station")).agg(F.count(F.lit(1)).alias("arrivals"))
-    joined = dep.join(arr, "station", "full" if keep_one_sided else "inner")
-    d = F.coalesce(F.col("departures"), F.lit(0))
-    a = F.coalesce(F.col("arrivals"), F.lit(0))
-    return joined.select("station", d.alias("departures"), a.alias("arrivals"), (d - a).alias("net_outflow"))
+    flow = _both_ends(rows).groupBy("station").agg(F.sum("departure").alias("departures"), F.sum("arrival").alias("arrivals"))
+    if not keep_one_sided:
+        flow = flow.where("departures > 0 and arrivals > 0")
+    return flow.withColumn("net_outflow", F.col("departures") - F.col("arrivals"))
+
+
+def station_daily_net_flow(trips: DataFrame) -> DataFrame:
+    """Departures minus arrivals per station and day; a trip over midnight counts on two days."""
+    rows = trips.dropna(subset=["trip_id", "start_station", "end_station"])
+    flow = _both_ends(rows).groupBy("station", "day").agg(F.sum("departure").alias("departures"), F.sum("arrival").alias("arrivals"))
+    return flow.withColumn("net_outflow", F.col("departures") - F.col("arrivals"))
 
 
 def net_flow_histogram(trips: DataFrame, year: int = NETWORK_YEAR, bins: int = 50) -> DataFrame:

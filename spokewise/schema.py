@@ -43,24 +43,6 @@ STATIONS_SCHEMA = T.StructType(
     ]
 )
 
-FORECAST_INPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("series", T.StringType()),
-        T.StructField("ds", T.DateType()),
-        T.StructField("y", T.DoubleType()),
-    ]
-)
-
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("series", T.StringType()),
-        T.StructField("ds", T.DateType()),
-        T.StructField("yhat", T.DoubleType()),
-        T.StructField("yhat_lower", T.DoubleType()),
-        T.StructField("yhat_upper", T.DoubleType()),
-    ]
-)
-
 # Years each raw layout covers.
 LEGACY_YEARS = (2013, 2019)
 MODERN_YEARS = (2020, 2023)

@@ -8,17 +8,21 @@ it uses. Writes replace whole year partitions, which makes them safe to rerun.
 from collections.abc import Iterable
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.schema import TRIP_FIELDS, TRIPS_COLUMNS, TRIPS_SCHEMA
 
 
 def write_trips(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write trips partitioned by year; rows are clustered by year so each task writes few files."""
+    """Write trips partitioned by year.
+
+    Rows are gathered by year, but a large year is split over many tasks, so
+    files have a useful size and no task holds a whole year.
+    """
     (
         trips.select(*TRIPS_COLUMNS)
-        .repartition("source_year")
+        .hint("rebalance", F.col("source_year"))
         .write.mode(mode)
         .partitionBy("source_year")
         .parquet(path)
@@ -34,39 +38,37 @@ def overwrite_trip_years(spark: SparkSession, trips: DataFrame, path: str, years
     """Replace the chosen year partitions of a stored table with ``trips`` of those years.
 
     Years not chosen are left untouched. Partitions are replaced with dynamic
-    partition overwrite, one atomic rename per partition at job commit; a
-    chosen year without new rows is cleared with a static-partition overwrite
-    of no rows. A stop midway leaves each year either old or new, never
-    doubled, and rerunning gives the same table. Returns the table as read back.
+    partition overwrite; a chosen year without new rows is cleared with a
+    static-partition overwrite of no rows. Spark removes an old partition just before it
+    moves the new one in, so after a stop in that moment a year may be missing until
+    the job runs again. Rerunning gives the same table. Returns the table as read back.
     """
     years = sorted({int(y) for y in years})
+    if not years:
+        return read_trips(spark, path)
     fresh = trips.where(F.col("source_year").isin(*years)).select(*TRIPS_COLUMNS)
-    present = {r[0] for r in fresh.select("source_year").distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if present:
-            fresh.where(F.col("source_year").isin(*sorted(present))).repartition("source_year").write.mode(
-                "overwrite"
-            ).partitionBy("source_year").parquet(path)
-        empty = [y for y in years if y not in present]
-        if empty:
-            table = f"spokewise_trips_{uuid.uuid4().hex[:12]}"
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIPS_SCHEMA.fields)
-            spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (source_year) LOCATION '{path}'"
-            )
-            nothing = f"{table}_none"
-            trips.select(*TRIP_FIELDS).where(F.lit(False)).createOrReplaceTempView(nothing)
-            try:
-                spark.sql(f"MSCK REPAIR TABLE {table}")
-                for y in empty:
-                    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (source_year = {y}) SELECT * FROM {nothing}")
-            finally:
-                spark.sql(f"DROP TABLE IF EXISTS {table}")
-                spark.catalog.dropTempView(nothing)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rows per year are counted during the write, so the trips are computed once.
+    seen = Observation()
+    counted = fresh.observe(seen, *[F.count_if(F.col("source_year") == y).alias(str(y)) for y in years])
+    counted.hint("rebalance", F.col("source_year")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("source_year").parquet(path)
+    empty = [y for y in years if not seen.get[str(y)]]
+    if empty:
+        table = f"spokewise_trips_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIPS_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (source_year) LOCATION '{path}'"
+        )
+        nothing = f"{table}_none"
+        trips.select(*TRIP_FIELDS).where(F.lit(False)).createOrReplaceTempView(nothing)
+        try:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+            for y in empty:
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (source_year = {y}) SELECT * FROM {nothing}")
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.dropTempView(nothing)
     return read_trips(spark, path)
 
 
@@ -81,7 +83,8 @@ def trip_csv_line(trips: DataFrame) -> F.Column:
     for name in TRIP_FIELDS:
         c = F.col(name)
         if name in ("started_at", "ended_at"):
-            text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            # The plain text of a zone-free time; formatting functions would shift it to the session's zone.
+            text = F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
         elif name in ("start_lat", "start_lng", "end_lat", "end_lng", "age"):
             text = c.cast("string")
         else:
@@ -96,7 +99,7 @@ def export_trip_csv(trips: DataFrame, path: str) -> DataFrame:
     Returns the written lines as read back: ``(source_year, line)``.
     """
     lines = trips.select("source_year", trip_csv_line(trips).alias("line"))
-    lines.repartition("source_year").write.mode("overwrite").partitionBy("source_year").text(path)
+    lines.hint("rebalance", F.col("source_year")).write.mode("overwrite").partitionBy("source_year").text(path)
     spark = trips.sparkSession
     back = spark.read.text(path)
     return back.select(F.col("source_year").cast("int").alias("source_year"), F.col("value").alias("line"))

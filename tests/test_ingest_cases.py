@@ -86,3 +86,35 @@ def test_station_dimension_and_enrichment(spark):
     cedar = sorted(r.start_lat for r in rows if r.trip_id == "2")
     assert cedar == [41.90, 41.91]
     assert all(r.end_lat is None for r in rows if r.trip_id == "2")
+
+
+def test_long_quoted_fields_and_unclosed_quotes(spark):
+    # Made-up lines: a very long quoted name, and an opening quote that never closes.
+    name = 'Dock "" ' * 7000
+    lines = [
+        f'1,2018-01-01 9:12:00,2018-01-01 9:32:00,11,1200,6,"{name}",6,Birch,Customer,,',
+        '"' + "x" * 60_000 + ",2018-01-01 9:12:00",
+    ]
+    (row,) = ingest.ingest_legacy_trips(lines_df(spark, "rides_2018_q1_s00.csv", lines)).collect()
+    assert row.start_station == name.replace('""', '"')
+
+
+def test_files_without_a_year_and_empty_ids_stay(spark):
+    legacy = lines_df(spark, "rides_s00.csv", ["1,2018-01-01 9:12:00,2018-01-01 9:32:00,11,1200,6,Alder,6,Birch,Customer,,"])
+    modern = lines_df(spark, "rides.csv", [",classic_bike,2023-01-05 08:00:00,2023-01-05 08:10:00,Alder,1,Birch,2,41.88,-87.62,41.89,-87.63,casual"])
+    rows = ingest.canonical_trips(legacy, modern, None).collect()
+    assert sorted((r.trip_id or "", r.source_year) for r in rows) == [("", None), ("1", None)]
+    assert all(r.trip_id != "" for r in rows)
+
+
+def test_over_long_station_ids_are_dropped(spark):
+    lines = ["id,name,lat,lng", "12345678901234567890,Alder,41.88,-87.62", "7,Birch,41.89,-87.63"]
+    assert [r.station_id for r in ingest.station_dimension(lines_df(spark, "stations_2013.csv", lines)).collect()] == [7]
+
+
+def test_unique_names_keep_one_row_per_trip(spark):
+    stations = lines_df(spark, "stations_2013.csv", ["3,Cedar,41.90,-87.64", "4,Cedar,41.91,-87.65"])
+    trips = ingest.ingest_legacy_trips(lines_df(spark, "rides_2015.csv", ["2,2015-01-01 10:00,2015-01-01 10:10,1,600,3,Cedar,3,Cedar,Subscriber,Male,1980"]))
+    dim = ingest.station_dimension(stations)
+    assert ingest.enrich_coordinates(trips, dim).count() == 4
+    assert [r.start_lat for r in ingest.enrich_coordinates(trips, dim, unique_names=True).collect()] == [41.90]

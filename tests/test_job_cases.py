@@ -1,21 +1,20 @@
 """Hand-worked cases for the non-obvious semantics of the analysis jobs."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from helpers import BASE, trip, trips_df
-from spokewise.functions.measures import age_bin
-from spokewise.plans import fleet, forecast, money, riders, stations
+from spokewise.functions.measures import Tariff, age_bin, minutes_rounded
+from spokewise.plans import fleet, forecast, money, quality, riders, stations, usage
 
 
 def test_wrapped_rounded_minutes(spark):
     rows = [trip(trip_id=str(i), age=30, ended_at=BASE + timedelta(seconds=s)) for i, s in enumerate([-60, 90000, 150, 210])]
     df = trips_df(spark, rows)
-    from spokewise.functions.measures import wrapped_minutes_rounded
-
-    got = [r[0] for r in df.select(wrapped_minutes_rounded()).collect()]
-    assert got == [1439.0, 60.0, 2.0, 4.0]
+    assert [r[0] for r in df.select(minutes_rounded()).collect()] == [1439.0, 60.0, 2.0, 4.0]
+    assert [r[0] for r in df.select(minutes_rounded(wrap=False)).collect()] == [-1.0, 1500.0, 2.0, 4.0]
 
 
 def test_age_bins_and_segments(spark):
@@ -148,19 +147,150 @@ def test_linear_forecast_recovers_a_line(spark):
     assert len(out) == 9
 
 
-def test_additive_forecast_shape(spark):
-    rows = [("s", date(y, 1, 1), 100.0 + 10 * (y - 2013)) for y in range(2013, 2020)]
-    series = spark.createDataFrame(rows, "series string, ds date, y double")
-    out = forecast.forecast_additive(series, periods=3).orderBy("ds").collect()
-    assert [r.ds for r in out][-3:] == [date(2019, 12, 31), date(2020, 12, 31), date(2021, 12, 31)]
-    last = out[-1]
-    assert last.yhat_lower <= last.yhat <= last.yhat_upper
-    assert last.yhat == pytest.approx(190.0, rel=0.05)
-
-
-def test_economics_sheet_total(spark):
-    # 179 repairs in each non-zero year, 6,518 new bikes and 1,102 stations give the published total.
-    repair = 179 * 72.0
-    purchase = 6518 / 7 * 1800.0
-    station = 1102 * 10000.0
-    assert round(repair + purchase + station) == 12_708_945
+def test_forecast_band_by_hand(spark):
+    # x = 0, 1, 2, 3 days with y = 0, 1, 1, 2: slope 0.6, intercept 0.1, squared residuals 0.2, Sxx 5.
+    days = [date(1970, 1, d) for d in (1, 2, 3, 4)]
+    rows = [("s", d, y) for d, y in zip(days, (0.0, 1.0, 1.0, 2.0))] + [("s", date(1970, 1, 5), float("nan")), ("one", days[0], 1.0)]
+    out = {(r.series, r.ds): r for r in forecast.forecast_series(spark.createDataFrame(rows, "series string, ds date, y double"), 1).collect()}
+    last = out["s", date(1970, 1, 5)]
+    assert last.yhat == pytest.approx(2.5)
+    assert last.yhat_upper - last.yhat == pytest.approx(1.2815515655446004 * (0.1 * (1 + 0.25 + 2.5**2 / 5)) ** 0.5)
+    assert ("s", date(1970, 12, 31)) in out and out["one", days[0]].yhat is None and len(out) == 8
+
+
+def test_additive_forecast_follows_a_season(spark):
+    months = [date(y, m, 1) for y in range(2015, 2020) for m in range(1, 13)]
+
+    def true(d):
+        x = (d - date(1970, 1, 1)).days
+        return 100 + 0.01 * x + 20 * math.sin(2 * math.pi * x / 365.25)
+
+    rows = [("s", d, true(d)) for d in months] + [("gap", months[0], None), ("gap", months[1], 3.0)]
+    out = [r for r in forecast.forecast_additive(spark.createDataFrame(rows, "series string, ds date, y double")).collect()]
+    fitted = [r for r in out if r.series == "s"]
+    assert len(fitted) == 72 and max(r.ds for r in fitted) == date(2020, 12, 1)
+    assert all(abs(r.yhat - true(r.ds)) <= 2 for r in fitted)
+    assert all(r.yhat_lower <= r.yhat <= r.yhat_upper and r.weekly == 0 for r in fitted)
+    assert all(r.yhat is None for r in out if r.series == "gap")
+
+
+def test_economics_sheet_by_hand(spark):
+    def ride(i, year, seconds, **kw):
+        start = datetime(year, 6, 1)
+        return trip(trip_id=str(i), source_year=year, started_at=start, ended_at=start + timedelta(seconds=seconds), **kw)
+
+    rows = [
+        ride(1, 2013, 30_000, bike_id="a"),  # 100 km: two repairs at a limit of 50 km
+        ride(2, 2014, 15_000, bike_id="a"),  # one repair
+        ride(3, 2014, 60, bike_id="b"),
+        ride(4, 2023, 600, bike_type="classic_bike", rider_label="casual", start_station="A", end_station="B"),
+        ride(5, 2023, 600, bike_type="electric_bike", rider_label="member", start_station="B", end_station="C"),
+    ]
+    df = trips_df(spark, rows)
+    (sheet,) = money.economics_summary(df, limit_km=50).collect()
+    # Blended prices: 72 per repair, 1,800 per bike. Casual revenue: 1 + 10 * 0.17 over 3.25 years.
+    assert sheet.repair_cost == pytest.approx(3 * 72 / 2)
+    assert sheet.purchase_cost == pytest.approx(2 / 7 * 1800)
+    assert sheet.station_cost == 30_000.0
+    assert sheet.revenue == pytest.approx(2.7 / 3.25)
+    assert sheet.total_cost == pytest.approx(108 + 2 / 7 * 1800 + 30_000)
+    dear = money.economics_summary(df, tariff=Tariff(unlock_fee=2.0, classic=0.5)).first()
+    assert dear.revenue == pytest.approx(7 / 3.25)
+
+
+def test_forecast_repairs_by_hand(spark):
+    rows = []
+    for year in range(2013, 2020):
+        start, repairs = datetime(year, 1, 1), year - 2012
+        rows.append(trip(trip_id=str(year), bike_id="b", source_year=year, started_at=start, ended_at=start + timedelta(seconds=15_000 * repairs)))
+    out = {r.ds: r.yhat for r in forecast.forecast_repairs(trips_df(spark, rows), periods=1, limit_km=50).collect()}
+    assert len(out) == 8 and out[date(2016, 1, 1)] == pytest.approx(4, abs=0.01) and out[date(2019, 12, 31)] == pytest.approx(8, abs=0.01)
+
+
+def test_preview_keeps_n_rows_of_each_year(spark):
+    rows = [trip(trip_id=str(i), source_year=2013 + i % 2) for i in range(20)]
+    out = quality.preview_by_year(trips_df(spark, rows), n=3).collect()
+    assert sorted(r.source_year for r in out) == [2013] * 3 + [2014] * 3
+
+
+def test_gender_age_share_by_hand(spark):
+    people = [("Male", 30)] * 3 + [("Female", 40)] + [("Male", None), (None, 30)]
+    rows = [trip(trip_id=str(i), gender=g, age=a) for i, (g, a) in enumerate(people)]
+    assert {(r.gender, r.age): r.pct for r in riders.gender_age_share(trips_df(spark, rows)).collect()} == {("Male", 30): 75.0, ("Female", 40): 25.0}
+
+
+def test_round_trips_by_hand(spark):
+    at = dict(start_lat=41.0, start_lng=-87.0)
+    rows = [
+        trip(trip_id="1", start_station="A", end_station="A", **at), trip(trip_id="2", start_station="A", end_station="B", **at),
+        trip(trip_id="3", start_station="A", end_station="A"), trip(trip_id="4", start_station="B", end_station="B", start_lat=42.0, start_lng=-87.0),
+    ]
+    df = trips_df(spark, rows)
+    assert [tuple(r) for r in riders.round_trips_by_year(df).collect()] == [(2019, 2, 3, pytest.approx(2 / 3))]
+    assert len(riders.round_trip_locations(df).collect()) == 2
+    assert [tuple(r) for r in riders.round_trip_locations(df, limit=1, offset=1).collect()] == [(-87.0, 42.0)]
+
+
+def test_age_bins_by_rider_class_by_hand(spark):
+    riders_seen = [("Customer", 15), ("Customer", 16), ("Customer", 89), ("Subscriber", 95), ("Dependent", 20)]
+    rows = [trip(trip_id=str(i), rider_label=c, age=a) for i, (c, a) in enumerate(riders_seen)]
+    out = {(r.rider_class, r.age_bin): (r.upper, r.trips) for r in riders.age_bin_by_rider_class(trips_df(spark, rows)).collect()}
+    assert len(out) == 30 and sum(n for _, n in out.values()) == 4
+    assert out["casual", 1] == (15, 1) and out["casual", 2] == (18, 1) and out["casual", 14] == (90, 1)
+    assert out["casual", 15] == (100, 0) and out["member", 15] == (95, 1)
+
+
+def test_new_bikes_by_year_by_hand(spark):
+    rows = [
+        trip(trip_id=str(i), bike_id=b, source_year=y, started_at=datetime(y, 5, 1), ended_at=datetime(y, 5, 2))
+        for i, (b, y) in enumerate([("a", 2013), ("a", 2015), ("b", 2015)])
+    ]
+    found = {r.year: r.new_bikes for r in fleet.new_bikes_by_year(trips_df(spark, rows)).collect()}
+    assert found == dict.fromkeys(range(2013, 2020), 0) | {2013: 1, 2015: 1}
+
+
+def test_station_centre_by_hand(spark):
+    y = dict(source_year=2023, start_lng=-87.0)
+    rows = [trip(trip_id="1", start_station="A", start_lat=41.0, **y), trip(trip_id="2", start_station="A", start_lat=40.0, **y), trip(trip_id="3", start_station="B", start_lat=43.0, **y)]
+    out = {r.station: (r.trips, r.lat, r.centre_lat, r.distance_deg) for r in stations.station_centroid_distance(trips_df(spark, rows)).collect()}
+    assert out == {"A": (2, 41.0, 42.0, 1.0), "B": (1, 43.0, 42.0, 1.0)}
+
+
+def test_latest_versions_and_their_uses(spark):
+    def ride(i, start, end, minute, length, bike="b"):
+        at = BASE + timedelta(minutes=minute)
+        return trip(trip_id=i, start_station=start, end_station=end, started_at=at, ended_at=at + timedelta(minutes=length), bike_id=bike)
+
+    rows = [ride("7", "A", "B", 0, 5), ride("7", "A", "B", 0, 5), ride("7", "A", "B", 0, 6), ride(None, "A", "B", 0, 9, None), ride(None, "A", "B", 0, 9, None)]
+    rows += [ride("8", "B", "C", 20, 10), ride("9", "D", "A", 40, 10)]
+    df = trips_df(spark, rows)
+    latest = usage.latest_trips(df).collect()
+    assert sorted((r.trip_id or "", (r.ended_at - r.started_at).seconds // 60) for r in latest) == [("", 9), ("7", 6), ("8", 10), ("9", 10)]
+    assert [(r.trip_id, r.from_station, r.to_station) for r in usage.bike_relocations(df).collect()] == [("9", "C", "D")]
+    routes = {(r.start_station, r.end_station): (r.trips, r.median_minutes) for r in usage.route_traffic(df).collect()}
+    assert routes == {("A", "B"): (2, 7.5), ("B", "C"): (1, 10.0), ("D", "A"): (1, 10.0)}
+
+
+def test_peak_counts_bikes_from_the_day_before(spark):
+    def ride(i, start, end):
+        return trip(trip_id=i, started_at=datetime(2019, 6, *start), ended_at=datetime(2019, 6, *end))
+
+    rows = [ride("1", (1, 8), (1, 9)), ride("2", (1, 8, 30), (1, 8, 45)), ride("3", (1, 8, 45), (1, 10)), ride("4", (2, 23), (3, 1)), ride("5", (3, 2), (3, 3)), ride("6", (4, 5), (4, 5))]
+    out = {r.day.day: (r.peak_trips, r.peak_at) for r in usage.peak_bikes_in_use(trips_df(spark, rows)).collect()}
+    assert out == {1: (2, datetime(2019, 6, 1, 8, 30)), 2: (1, datetime(2019, 6, 2, 23)), 3: (1, datetime(2019, 6, 3))}
+
+
+def test_monthly_and_daily_series(spark):
+    def ride(i, at, end, label):
+        return trip(trip_id=i, started_at=at, ended_at=end, rider_label=label, start_station="A", end_station="B")
+
+    rows = [
+        ride("1", datetime(2018, 12, 31, 23, 50), datetime(2019, 1, 1, 0, 10), "Customer"),
+        ride("2", datetime(2019, 3, 1), datetime(2019, 3, 1, 1), "member"),
+        ride("3", datetime(2019, 7, 1), datetime(2019, 7, 1, 1), "Dependent"),
+    ]
+    df = trips_df(spark, rows)
+    months = {(r.month, r.rider_class): r.trips for r in riders.monthly_trips_by_rider_class(df).collect()}
+    assert len(months) == 8 and {k: n for k, n in months.items() if n} == {(date(2018, 12, 1), "casual"): 1, (date(2019, 3, 1), "member"): 1}
+    flow = {(r.station, r.day): r.net_outflow for r in stations.station_daily_net_flow(df.where("trip_id = '1'")).collect()}
+    assert flow == {("A", date(2018, 12, 31)): 1, ("B", date(2019, 1, 1)): -1}

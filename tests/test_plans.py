@@ -32,3 +32,18 @@ def test_preview_limits_each_year_before_the_shuffle(spark, data_root):
 def test_station_counts_aggregate_before_the_shuffle(spark, data_root):
     text = _plan(jobs.top_start_stations(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in text and "TakeOrderedAndProject" in text
+
+
+def test_years_are_chosen_before_lines_are_parsed(spark, data_root):
+    text = _plan(jobs.top_station_revenue(spark, f"{data_root}/sf0.001"))
+    # Plans print from the result down to the scan.
+    assert text.index("Generate explode") < text.rindex("regexp_extract(file_name")
+    assert "Filter" in text[text.rindex("Generate explode") : text.rindex("FileScan")]
+
+
+def test_jobs_read_each_table_once(spark, data_root):
+    once = ["economics_summary", "duration_by_year_age_bin", "age_bin_by_rider_class", "station_popularity_extremes", "weak_stations", "net_flow_histogram", "forecast_rider_class"]
+    for name in once:
+        text = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+        for table in ("legacy_ride_lines", "modern_ride_lines"):
+            assert text.count(f"{table}.parquet") <= 1, name

@@ -2,10 +2,13 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from helpers import trip, trips_df
 from spokewise import jobs
+from spokewise.functions.measures import signed_seconds
 from spokewise.schema import TRIPS_COLUMNS
 from spokewise.sources import trip_store
 from spokewise.streaming.trip_stream import stream_trip_files
@@ -76,3 +79,40 @@ def test_approximate_bike_counts_are_close(spark, data_root):
     approx = {r.year: r.bikes for r in jobs.approx_active_bikes_by_year(spark, data).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[y] - exact[y]) <= 0.05 * exact[y] for y in exact)
+
+
+def test_streaming_reads_tables_that_are_folders(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table in ("legacy_ride_lines", "modern_ride_lines", "station_lines"):
+        spark.read.parquet(f"{data}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    assert _same(jobs.stream_trip_files(spark, folder), jobs.trips(spark, data))
+
+
+def test_large_years_are_written_by_several_tasks(spark, data_root):
+    path = tempfile.mkdtemp(prefix="trips-") + "/t"
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        # Several input tasks, as a table of many files has.
+        trip_store.write_trips(jobs.trips(spark, f"{data_root}/sf0.01", (2019, 2019)).repartition(8), path)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len([f for f in os.listdir(f"{path}/source_year=2019") if f.startswith("part-")]) > 1
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # 02:30 on that day does not exist on clocks in Chicago.
+    row = trip(trip_id="1", started_at=datetime(2019, 3, 10, 1, 50), ended_at=datetime(2019, 3, 10, 2, 30))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = trips_df(spark, [row])
+        seconds = df.select(signed_seconds()).first()[0]
+        line = df.select(trip_store.trip_csv_line(df).alias("line")).first().line
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seconds == 40 * 60 and "2019-03-10T01:50:00,2019-03-10T02:30:00" in line
