@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import trip, trips_df
 from spokewise import jobs
 from spokewise.functions.measures import signed_seconds
-from spokewise.schema import TRIPS_COLUMNS
+from spokewise.schema import TRIPS_COLUMNS, TRIPS_SCHEMA
 from spokewise.sources import trip_store
 from spokewise.streaming.trip_stream import stream_trip_files
 
@@ -89,18 +89,17 @@ def test_streaming_reads_tables_that_are_folders(spark, data_root):
     assert _same(jobs.stream_trip_files(spark, folder), jobs.trips(spark, data))
 
 
-def test_large_years_are_written_by_several_tasks(spark, data_root):
+def test_large_years_are_written_by_several_tasks(spark):
     path = tempfile.mkdtemp(prefix="trips-") + "/t"
-    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
-    before = {k: spark.conf.get(k, None) for k in small}
-    for k, v in small.items():
-        spark.conf.set(k, v)
+    filled = {"trip_id": F.xxhash64("id").cast("string"), "source_year": F.lit(2019)}
+    columns = [filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRIPS_SCHEMA]
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    spark.conf.set(size, "64k")
     try:
-        # Several input tasks, as a table of many files has.
-        trip_store.write_trips(jobs.trips(spark, f"{data_root}/sf0.01", (2019, 2019)).repartition(8), path)
+        trip_store.write_trips(spark.range(0, 100_000, 1, 8).select(*columns), path)
     finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+        spark.conf.unset(size) if before is None else spark.conf.set(size, before)
     assert len([f for f in os.listdir(f"{path}/source_year=2019") if f.startswith("part-")]) > 1
 
 
