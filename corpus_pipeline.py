@@ -42,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Overwrite credentials with asterisks; all documents stay."""
+    docs = docs.select(*COLUMNS)
     spans = scan_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
     found = docs.join(spans, "doc_id", "left")
     return _with_text(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("spans"))))
@@ -50,8 +51,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that sources reach their weights.
 
-    A document taken twice is two rows. The one in which a source's last pass ends is cut after the words still wanted.
+    A document taken twice is two rows. The one in which a source's last pass ends is cut after the words still wanted. Ids
+    must be unique, as the removal of near duplicates leaves them.
     """
+    docs = docs.select(*COLUMNS)
     taken = written(mix_sources(docs, count_words(F.col("text"))).select("doc_id", "size", "taken").where("taken > 0"), "mix-taken")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     found = docs.join(taken, "doc_id").select(*COLUMNS, "size", "taken", copies.alias("copy"))

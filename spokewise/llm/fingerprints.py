@@ -78,12 +78,12 @@ def with_next(df: DataFrame, key: str, columns: list[str], rows_per_bucket: int
     if not n:
         return df.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     buckets = max(1, min(most_buckets, n // rows_per_bucket))
-    width = (high - low) // buckets + 1
-    bucket = F.expr(f"cast(({key} - {low}) div {width} as int)")
+    width = min((high - low) // buckets + 1, 2**62)
+    bucket = F.expr(f"{key} div {width}L")
     tops = sorted(df.groupBy(bucket.alias("b")).agg(F.max(key).alias("top")).collect())
     # The top row of a range also ends the range above it; that of the highest range ends the lowest.
     ends = [(r.top, tops[(i + 1) % len(tops)].b) for i, r in enumerate(tops)]
-    ends = F.broadcast(df.sparkSession.createDataFrame(ends, "top bigint, ends int"))
+    ends = F.broadcast(df.sparkSession.createDataFrame(ends, "top bigint, ends bigint"))
     # The plain filter reaches the scan, so nothing else is computed a second time.
     repeated = df.where(F.col(key).isin([r.top for r in tops])).join(ends, F.col(key) == F.col("top")).drop("top")
     both = df.withColumn("range", bucket).withColumn("end", F.lit(0)).unionByName(

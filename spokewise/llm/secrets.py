@@ -86,9 +86,10 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
         "secret-candidates",
     )
     each = narrow.select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span")).withColumn("hash", F.sha2("span.value", 256))
-    holders = each.groupBy("hash", F.struct("repository", "owner").alias("holder")).agg(F.lit(1).alias("one"))
+    # A value that one owner repeats thousands of times is one row from here on. Structs let NULL count as a name.
+    holders = each.select("hash", "repository", "owner").distinct()
     spread = holders.groupBy("hash").agg(
-        F.count_distinct(F.struct("holder.owner")).alias("owners"), F.count_distinct(F.struct("holder.repository")).alias("repositories")
+        F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("repository")).alias("repositories")
     )
     example = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_owners)
     place = F.struct("span.start", "span.rank", "span.kind", "span.end")

@@ -72,15 +72,17 @@ def assign_shards(docs: DataFrame, group: Column, shards: int = 16, rounds: int
 
     ``group`` names what links documents: rows with an equal value are
     linked, rows where it is NULL to none. Row counts of any two shards differ by one at
-    most. An empty table gives no rows; rows that repeat in full keep a slot each.
+    most. An empty table gives no rows; rows that repeat in full keep a slot each. Columns of
+    ``docs`` named like the new ones are replaced.
     """
-    spark = docs.sparkSession
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("shard", "slot")]
     # Rows that repeat in full share a key and therefore a cell; the row number keeps them apart.
     rows = docs.select(F.struct(*names).alias("row"), group.alias("group")).withColumn("key", F.xxhash64("row"))
     rows = written(rows.withColumn("shard", F.pmod(F.xxhash64(F.lit(0), "key"), F.lit(shards)).cast("int")), "shard-rows")
     total = rows.agg(F.count("*").alias("total"))
     groups = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
+    # Read back, the groups no longer share the aggregate's partitioning, so Spark can split the rows of a large group.
+    groups = written(groups, "shard-groups")
     linked = written(rows.join(groups, "group").select("key", "group", "shard").distinct(), "shard-links")
     quota = F.lit(slack * rows.count() / shards)
     for salt in range(1, rounds + 1):

@@ -27,7 +27,7 @@ def test_repeats_count_by_occurrence(documents):
 
 
 def test_edited_texts_follow_falling_ids(documents):
-    texts = {5: "fünf " * 9, 900: None, 17: "seventeen", 18: "", 1_000_000: "😀" * 7, -3: "x y z " * 500}
+    texts = {5: "fünf " * 9, 900: None, 17: "seventeen", 18: "", 1_000_000: "😀" * 7, -3: "x y z " * 500, 2**63 - 1: "last", -(2**63): "first"}
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(list(texts.items()))).collect()}
     order = sorted(texts, reverse=True)
     for a, b in zip(order, order[1:] + order[:1]):

@@ -1,7 +1,5 @@
 """Hosts and links here are made up for the tests."""
 
-from pyspark.sql import functions as F
-
 from spokewise.llm import url_filter
 
 RULES = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/")]
