@@ -9,11 +9,12 @@ Layout:
 
 * ``sources``   -- readers for raw line tables and the stored trips table.
 * ``functions`` -- column expressions (CSV fields, timestamps, durations, geo).
-* ``operators`` -- reusable relational building blocks (top-k, modes, spines,
-  histograms, connected components, regression forecasts).
+* ``operators`` -- reusable relational building blocks (top-k, spines,
+  histograms, connected components).
 * ``plans``     -- the analysis jobs, one module per subject.
 * ``streaming`` -- incremental ingest with Structured Streaming.
 * ``jobs``      -- one ``(spark, data_dir)`` entry point per job.
+* ``llm``       -- an independent part: operators for text corpora.
 """
 
 from spokewise.schema import TRIPS_COLUMNS, TRIPS_SCHEMA
