@@ -141,7 +141,7 @@ def train_language_id(labelled: DataFrame, per_language: int = 600, seed: int =
     return LanguageModel.fit(x, found["lang"].to_numpy(dtype=object))
 
 
-def with_language(docs: DataFrame, model: LanguageModel | None, batch: int = 500) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel | None, batch: int = 100) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, from its whole ``text`` alone.
 
     NULL texts, texts without a letter, and all texts when there is no model get ``und`` with score 0.

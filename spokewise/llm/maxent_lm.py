@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.words import hashed_words, mixed, text_blocks
+from spokewise.llm.words import hashed_words, map_texts, mixed, text_blocks
 from spokewise.session import written
 
 HEAD = 15
@@ -35,11 +35,15 @@ END = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Vocabulary:
-    """What every task knows: the tokens with own classes, frequent counts, and each class's size."""
+    """What every task knows: the tokens with own classes, frequent words, and each class's size.
+
+    A frequent word lies in the slot that its hash names, with the logarithm of its count. Of words that meet in a
+    slot the commonest is kept; the others are looked up like rare ones.
+    """
 
     head: np.ndarray
     words: np.ndarray
-    counts: np.ndarray
+    log_counts: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
 
@@ -52,7 +56,7 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(h, ends, END), np.insert(of, ends, np.arange(len(texts))), np.insert(tail, ends, HEAD)
 
 
-def count_tokens(docs: DataFrame, most: int = 4_000_000) -> DataFrame:
+def count_tokens(docs: DataFrame, most: int = 2_000_000) -> DataFrame:
     """``(word, class, n)`` over all texts; tasks sum up to ``most`` tokens before they send anything."""
 
     def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
@@ -73,22 +77,28 @@ def count_tokens(docs: DataFrame, most: int = 4_000_000) -> DataFrame:
         if held:
             yield summed(held)
 
-    return docs.select("text").mapInPandas(count, "word long, class int, n long").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
+    return map_texts(docs.select("text"), count, "word long, class int, n long").groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    tail = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    # How many words there are by the eighth of a power of two of their count: a few hundred rows, whatever the corpus.
+    size = F.floor(8 * F.log2("n")).cast("int")
+    sizes = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).toPandas()
+    enough = sizes["size"][sizes["words"].cumsum() <= FREQUENT]
+    top = counts.where(size >= int(enough.min()) if len(enough) else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=False)
+    tail = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    for c, r in tail.items():
-        tokens[c], words[c] = r["n"], r["v"]
+    tokens[tail["class"]], words[tail["class"]] = tail["n"], tail["v"]
     head = top[:HEAD]
     for i, (c, n) in enumerate(zip(head["class"], head["n"])):
         tokens[c] -= n
         words[c] -= 1
         tokens[i], words[i] = n, 1
-    order = np.argsort(top["word"].to_numpy())
-    return Vocabulary(head["word"].to_numpy(), top["word"].to_numpy()[order], top["n"].to_numpy(dtype=np.float64)[order], tokens, words)
+    slots, log_counts = np.zeros(2 * FREQUENT, dtype=np.int64), np.zeros(2 * FREQUENT)
+    rising = top["word"].to_numpy(dtype=np.int64)[::-1]
+    slots[rising % len(slots)] = rising
+    log_counts[rising % len(slots)] = np.log10(top["n"].to_numpy(dtype=float)[::-1] + 0.1)
+    return Vocabulary(head["word"].to_numpy(dtype=np.int64), slots, log_counts, tokens, words)
 
 
 def classes_of(h: np.ndarray, tail: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -168,7 +178,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch: int =
             yield out
 
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-        changes = part.mapInPandas(learn, "slot long, " + ", ".join(f"{n} float" for n in names))
+        changes = map_texts(part, learn, "slot long, " + ", ".join(f"{n} float" for n in names))
         mean = changes.groupBy("slot").agg(*[F.avg(n).cast("float").alias(n) for n in names]).toPandas()
         weights = weights.copy()
         weights[mean["slot"].to_numpy(dtype=np.int64)] += mean[names].to_numpy(dtype=np.float32)
@@ -202,19 +212,18 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                     model[at : at + 16384] = class_log_probabilities(weights, bias, x[at : at + 16384], c[at : at + 16384])
                 model = model / np.log(10) - within[c]
                 word = h.view(np.int64)
-                at = np.minimum(np.searchsorted(known.words, word), max(len(known.words) - 1, 0))
-                common = known.words[at] == word if len(known.words) else np.zeros(len(word), dtype=bool)
-                count = np.where(common, known.counts[at], 1) if len(known.words) else np.ones(len(word))
+                slot = word % len(known.words)
+                common = known.words[slot] == word
                 total = lambda v: np.bincount(of, weights=v, minlength=len(texts))
                 yield pd.DataFrame({
                     "row": rows[first : first + len(texts)], "doc_id": ids[first : first + len(texts)], "word": None, "n": total(np.ones(len(of))).astype(np.int64),
-                    "known": total(common).astype(np.int64), "counted": total(np.where(common, np.log10(count + 0.1), 0.0)), "model": total(model),
+                    "known": total(common).astype(np.int64), "counted": total(np.where(common, known.log_counts[slot], 0.0)), "model": total(model),
                 }).astype({"word": "Int64"})
                 rare = pd.DataFrame({"row": rows[first + of[~common]], "word": word[~common]}).groupby(["row", "word"], as_index=False, sort=False).size()
                 yield rare.rename(columns={"size": "n"}).assign(doc_id=0, known=0, counted=0.0, model=0.0)
 
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = written(numbered.mapInPandas(score, "row long, doc_id long, word long, n long, known long, counted double, model double"), "lm-scores")
+    parts = written(map_texts(numbered, score, "row long, doc_id long, word long, n long, known long, counted double, model double"), "lm-scores")
     seen = F.coalesce(counts["n"], F.lit(0))
     rare = parts.where("word is not null").select("row", "word", F.col("n").alias("times")).join(counts, "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known"), F.sum(F.col("times") * F.log10(seen + 0.1)).alias("rare_counted"))

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.words import hashed_words, mixed, text_blocks
+from spokewise.llm.words import hashed_words, map_texts, mixed, text_blocks
 from spokewise.operators.components import connected_components
 from spokewise.session import written
 
@@ -126,7 +126,7 @@ def signatures(members: np.ndarray, level: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(found).view(np.int64), np.concatenate(reach)
 
 
-def _describe(docs: DataFrame, n: int, most: int = 4_000_000) -> DataFrame:
+def _describe(docs: DataFrame, n: int, most: int = 1_000_000) -> DataFrame:
     """``(doc_id, n_shingles, set_id, sketch)`` per text, and rows ``(slot, times)`` for n-grams that repeat in a task.
 
     ``times`` leaves out n-grams found once among ``most`` of them; a signature that is wrongly held for rare costs time, not results.
@@ -162,7 +162,7 @@ def _describe(docs: DataFrame, n: int, most: int = 4_000_000) -> DataFrame:
         if held:
             yield repeated(held)
 
-    return docs.mapInPandas(describe, "doc_id long, n_shingles long, set_id long, sketch binary, slot long, times long")
+    return map_texts(docs, describe, "doc_id long, n_shingles long, set_id long, sketch binary, slot long, times long")
 
 
 def _postings(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
@@ -191,7 +191,7 @@ def _postings(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Data
                         "reach": np.concatenate([x[1] for x in out]), "typical": typical[rows],
                     })
 
-    return docs.select("text").mapInPandas(post, "signature long, set_id long, n int, reach int, typical int")
+    return map_texts(docs.select("text"), post, "signature long, set_id long, n int, reach int, typical int")
 
 
 def _members_of(docs: DataFrame, ids: DataFrame, n: int, bits: int = 1 << 24) -> DataFrame:
@@ -213,10 +213,10 @@ def _members_of(docs: DataFrame, ids: DataFrame, n: int, bits: int = 1 << 24) ->
             ids = pdf["doc_id"].to_numpy()
             for first, texts in text_blocks(list(pdf["text"])):
                 members, bounds = shingle_sets(texts, n)
-                sets = [members[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                sets = [members[a:b].view(np.int64) for a, b in zip(bounds, bounds[1:])]
                 yield pd.DataFrame({"doc_id": ids[first : first + len(texts)], "set_id": set_ids(members, bounds), "members": sets})
 
-    built = docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(build, "doc_id long, set_id long, members binary")
+    built = map_texts(docs.select("doc_id", "text", bit.alias("bit")), build, "doc_id long, set_id long, members array<long>")
     return built.join(ids, "doc_id", "left_semi").select("set_id", "members").dropDuplicates(["set_id"])
 
 
@@ -227,15 +227,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     def possible(x: pd.Series, y: pd.Series, n_x: pd.Series, n_y: pd.Series) -> pd.Series:
         return pd.Series([sketch_allows(*row, percent) for row in zip(x, y, n_x, n_y)], dtype=bool)
 
-    @F.pandas_udf("boolean")
-    def linked(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(x, y):
-            a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
-
     def sides(pairs: DataFrame, of: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(of.select(*[F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in of.columns]), side)
@@ -247,7 +238,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
         return near
     ends = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     members = written(_members_of(docs, sets.join(ends, "set_id", "left_semi").select("doc_id"), n), "near-sets")
-    return written(sides(near, members).where(linked("members_a", "members_b")).select("a", "b"), "near-links")
+    both = F.size(F.array_intersect("members_a", "members_b"))
+    linked = (100 + percent) * both >= percent * (F.size("members_a") + F.size("members_b"))
+    return written(sides(near, members).where(linked).select("a", "b"), "near-links")
 
 
 def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

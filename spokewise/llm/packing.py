@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.llm.words import map_texts
 from spokewise.session import written
 
 UNIT = 64
@@ -67,7 +68,7 @@ def cut_documents(docs: DataFrame, length: int, folder: str | None = None) -> Da
                 out += [(doc_id, a, b - a, zlib.crc32(ids[a:b].tobytes()), len(ids)) for a, b in zip(at, at[1:])]
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return map_texts(docs.select("doc_id", "text"), cut, PIECES)
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[float, np.ndarray]:

@@ -1,10 +1,14 @@
 """Words as all text operators here understand them: runs of anything but ASCII white space."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
@@ -26,7 +30,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (h >> np.uint64(29))
 
 
-def text_blocks(texts: Sequence[str | None], most_bytes: int = 2_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Sequence[str | None], most_bytes: int = 400_000) -> Iterator[tuple[int, list[bytes]]]:
     """Texts in UTF-8 with A-Z lower-cased, in runs of about ``most_bytes``; with the index of each run's first text."""
     first, run, held = 0, [], 0
     for i, text in enumerate(texts):
@@ -60,3 +64,19 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     last = np.maximum(last - np.isin(raw[last], np.frombuffer(b".,;:!?", dtype=np.uint8)), starts)
     endings = raw[last].astype(np.int64) * 256 + raw[np.maximum(last - 1, starts)]
     return hashes, np.searchsorted(text_ends, starts, side="right"), endings
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 256) -> DataFrame:
+    """``mapInPandas`` in runs of at most ``rows`` rows.
+
+    Spark hands over thousands of rows at a time. Turning only a few of them into Python strings at once keeps a worker's
+    memory small where texts are long.
+    """
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (batch.slice(at, rows).to_pandas() for batch in batches for at in range(0, batch.num_rows, rows))
+        for out in function(few):
+            yield pa.RecordBatch.from_pandas(out, schema=fields, preserve_index=False)
+
+    return df.mapInArrow(run, schema)
