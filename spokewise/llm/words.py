@@ -74,9 +74,16 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterat
     """
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
+    def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                yield batch.slice(at, rows).to_pandas()
+            # Give the batch back before the next one arrives.
+            del batch
+            pa.default_memory_pool().release_unused()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few = (batch.slice(at, rows).to_pandas() for batch in batches for at in range(0, batch.num_rows, rows))
-        for out in function(few):
+        for out in function(few_at_once(batches)):
             yield pa.RecordBatch.from_pandas(out, schema=fields, preserve_index=False)
 
     return df.mapInArrow(run, schema)
