@@ -148,8 +148,10 @@ def gradient_step(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, c
     error = np.ascontiguousarray(error.T)
     for column in features.T:
         order = np.argsort(column.astype(np.uint16), kind="stable")
-        rows, first, n = np.unique(column[order], return_index=True, return_counts=True)
-        weights[rows] += (np.add.reduceat(error.take(order, axis=1), first, axis=1) * (rate / (n + 5.0))).T
+        ranked = column[order]
+        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        pace = (rate / (np.diff(np.append(first, len(ranked))) + 5.0)).astype(np.float32)
+        weights[ranked[first]] += (np.add.reduceat(error.take(order, axis=1), first, axis=1) * pace).T
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch: int = 16384, rate: float = 0.6) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +171,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, batch: int =
                     h, of, tail = tokens_of(texts)
                     c = classes_of(h, tail, known)
                     x = features_of(h, c, of)
-                    seen[np.unique(x)] = True
+                    seen[x] = True
                     for at in range(0, len(c), batch):
                         gradient_step(own, bias, x[at : at + batch], c[at : at + batch], rate)
             rows = np.flatnonzero(seen)
