@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,24 @@ def test_context_helps_on_held_out_texts(spark, data_root):
     assert model / n > base / n + 0.05
 
 
+def gain(df):
+    scores = maxent_lm.score_documents(df, df)
+    base, model, n = scores.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+    return (model - base) / n
+
+
+def test_the_word_three_back_counts(documents):
+    # In repeats of three random words, the last two tell nothing about the next one.
+    assert gain(documents([(i, " ".join("ab"[i >> k & 1] for k in range(3)) + " ") for i in range(8)]).selectExpr("doc_id", "repeat(text, 20000) text")) > 0.05
+
+
+def test_thirty_frequent_words_have_classes_of_their_own():
+    counts = np.arange(30, 0, -1)
+    words = np.arange(1, 31)
+    known = maxent_lm.Vocabulary(words[: maxent_lm.HEAD], *[counts] * 4)
+    assert len(set(maxent_lm.classes_of(words.view(np.uint64), np.full(30, maxent_lm.CLASSES - 1), known))) == 30
+
+
 def test_empty_tables_and_repeated_rows(documents):
     df = documents([(1, "a b"), (1, "a b")])
     assert maxent_lm.score_documents(df, df).count() == 2
