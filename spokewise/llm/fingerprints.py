@@ -2,14 +2,15 @@
 
 A text is seen as its k-mers of words, each numbered by occurrence, so that a repeated
 k-mer counts as often as it stands there. A hash deals them into ``SKETCHES`` groups. Each
-group selects its two least k-mers, by hash and then occurrence, keeps them in
+group selects its two numbered k-mers of least hash, keeps them in
 the order in which they stand in the text, and hashes that pair. The fingerprint is the set of these hashes, one per group.
 Moving a passage therefore changes a fingerprint although the words stay the same.
 (Marcais et al., "Locality-sensitive hashing for the edit distance", 2019; dealing one hash out
 to groups replaces the many hash functions there.)
 
-Group, hash and position of a k-mer are packed in one long. Sorting these longs puts the k-mers of
-a group together, least hash first, and repeats of a k-mer by occurrence.
+Group, hash and position of a k-mer are packed in one long. Sorting these longs puts repeats of a k-mer
+side by side in the order of the text, which numbers them. Repeats are then hashed again together with their number,
+and a second sort puts the numbered k-mers of a group together, least hash first.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,12 +29,24 @@ def with_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
 
     The top six bits of each int are the group, the rest the hash of its pair.
     """
-    words, kmers = f"{name}_words", f"{name}_kmers"
+    words, kmers, first_repeats = f"{name}_words", f"{name}_kmers", f"{name}_first_repeats"
     low = (1 << POSITION_BITS) - 1
 
-    def pack(i: Column) -> Column:
-        h = F.xxhash64(*[F.get(F.col(words), i + j) for j in range(K)])
-        return F.shiftleft(F.shiftrightunsigned(h, 64 - 6 - HASH_BITS), POSITION_BITS).bitwiseOR(i.cast("long"))
+    def pack(h: Column, position: Column) -> Column:
+        return F.shiftleft(F.shiftrightunsigned(h, 64 - 6 - HASH_BITS), POSITION_BITS).bitwiseOR(position.cast("long"))
+
+    def kmer(i: Column) -> Column:
+        return pack(F.xxhash64(*[F.get(F.col(words), i + j) for j in range(K)]), i)
+
+    def repeats(i: Column) -> Column:
+        """Whether the k-mer at ``i`` is the one before it again."""
+        here, before = F.get(F.col(kmers), i), F.get(F.col(kmers), i - 1)
+        return F.coalesce(F.shiftright(here, POSITION_BITS) == F.shiftright(before, POSITION_BITS), F.lit(False))
+
+    def renumbered(first: Column, last: Column) -> Column:
+        """The repeats of one k-mer, which stand from ``first`` to ``last``, hashed with their numbers."""
+        run = F.slice(F.col(kmers), first + 1, last - first + 1)
+        return F.transform(run, lambda x, number: pack(F.xxhash64(F.shiftright(x, POSITION_BITS), number), x.bitwiseAND(F.lit(low))))
 
     def pair(x: Column, i: Column) -> Column:
         after, before = F.get(F.col(kmers), i + 1), F.get(F.col(kmers), i - 1)
@@ -47,12 +60,18 @@ def with_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
 
     split = F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
     last = F.greatest(F.size(words) - K, F.lit(0))
-    packed = F.when(F.size(words) > 0, F.array_sort(F.transform(F.sequence(F.lit(0), last), pack))).otherwise(F.array().cast("array<bigint>"))
+    packed = F.when(F.size(words) > 0, F.array_sort(F.transform(F.sequence(F.lit(0), last), kmer))).otherwise(F.array().cast("array<bigint>"))
+    places = F.when(F.size(kmers) > 0, F.sequence(F.lit(0), F.size(kmers) - 1)).otherwise(F.array().cast("array<int>"))
+    last_repeats = F.filter(places, lambda i: repeats(i) & ~repeats(i + 1))
+    singles = F.filter(F.col(kmers), lambda x, i: ~repeats(i))
+    numbered = F.array_sort(F.concat(singles, F.flatten(F.zip_with(F.col(first_repeats), last_repeats, renumbered))))
     return (
         df.withColumn(words, split)
         .withColumn(kmers, packed)
+        .withColumn(first_repeats, F.filter(places, lambda i: repeats(i) & ~repeats(i - 1)))
+        .withColumn(kmers, F.when(F.size(first_repeats) > 0, numbered).otherwise(F.col(kmers)))
         .withColumn(name, F.filter(F.transform(F.col(kmers), pair), lambda v: v.isNotNull()))
-        .drop(words, kmers)
+        .drop(words, kmers, first_repeats)
     )
 
 

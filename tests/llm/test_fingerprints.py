@@ -23,6 +23,9 @@ def test_order_matters_and_small_edits_do_not(documents):
 
 def test_repeats_count_by_occurrence(documents):
     assert likeness(documents, "a b c", "a b c a b c") < 1.0
+    passage = " ".join(f"w{i}" for i in range(40)) + " "
+    assert likeness(documents, passage * 3, passage * 50) < 0.5
+    assert likeness(documents, "a b c " * 50 + "x y z " * 50, "x y z " * 50 + "a b c " * 50) < 0.9
     assert likeness(documents, "", " \n") == 1.0 and likeness(documents, "", "a") == 0.0
 
 
