@@ -22,11 +22,17 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 )
+#: From the BEGIN line to the END line, whatever the line breaks and headers. A key cut off before its END line goes as far as
+#: header lines and key characters do. Possessive groups keep Java's matcher from recursing on long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[rn])*+[A-Za-z0-9-]++:[^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]{16,}+)"
+)
 #: Keys with a vendor's prefix, passwords in connection strings and private key blocks: counted only where few owners hold them.
 OWNED_KINDS = (
     ("prefixed", r"\b(?:gh[pousr]_|xox[abpr]-|sk_live_|glpat-)[A-Za-z0-9_-]{16,}", 0, 20),
-    ("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{6,64}@", 0, 12),
-    ("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{16,}", 0, 64),
+    ("url_login", r"://[^\s:/@]++:[^\s:/@]{6,}+@", 0, 12),
+    ("private_key", PRIVATE_KEY, 0, 64),
 )
 #: Cheap tests that hold for every text with a match of the kind.
 HINTS = {

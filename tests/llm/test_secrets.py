@@ -41,6 +41,18 @@ def test_widely_held_keys_are_examples(documents):
     assert {r.doc_id: (r.n_live, r.n_examples) for r in result.collect()} == {0: (0, 1), 1: (0, 1), 2: (0, 1), 9: (1, 0)}
 
 
+def test_long_logins_and_whole_private_keys(documents):
+    line, begin, end = "Ab1+" * 16, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n\n"
+    found = [
+        f"://{'u' * 70}:{'Zx' * 45}@", "\n".join([begin, *[line] * 3000, end]), f"{begin}\\n{line}\\n{line}\\n{end}",
+        f"{begin}\n{headers}{line}\n{end}", f"{begin}\n{headers}{line}", f"{begin}\n{line}",
+    ]
+    spans = listed(secrets.scan_secrets(documents([(i, f"see {t}, he said") for i, t in enumerate(found)])), "spans")
+    kinds = ["url_login"] + ["private_key"] * 5
+    assert all(f"{kind}:4:{4 + len(t)}" in spans[i] for i, (kind, t) in enumerate(zip(kinds, found)))
+
+
 def test_repeated_rows_null_sources_and_empty_tables(documents):
     rows = [(1, "token=abcdefgh", None)] * 2
     assert secrets.scan_secrets(documents(rows)).count() == 2
