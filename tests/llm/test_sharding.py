@@ -28,6 +28,16 @@ def test_even_shards_keep_most_groups_whole(documents):
     assert sum(len(v) > 1 for v in homes.values()) <= 0.2 * len(homes)
 
 
+def test_each_cut_parts_one_group_at_most(documents):
+    # A third of all rows are one group, the others are pairs.
+    found = shards_of(documents([(i, "same" if i % 3 == 0 else f"pair {i // 6} {i % 3}") for i in range(12000)]))
+    check(found, 4)
+    homes = defaultdict(set)
+    for r in found:
+        homes[r["text"]].add(r["shard"])
+    assert sum(len(v) > 1 for t, v in homes.items() if t != "same") <= 3
+
+
 def test_a_group_larger_than_a_shard_and_repeated_rows(documents):
     rows = [(i, "same") for i in range(50)] + [(100, "x")] * 6 + [(200 + i, None) for i in range(5)]
     found = shards_of(documents(rows))
