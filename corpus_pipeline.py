@@ -19,6 +19,16 @@ from spokewise.session import written
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row in ``row``, written so that later reads find the same ones; ids may be NULL or repeat."""
+    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Numbered ``docs`` with the row numbers in place of the ids."""
+    return docs.withColumn("doc_id", F.col("row")).select(*COLUMNS)
+
+
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with a changed text and its new length."""
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
@@ -32,32 +42,35 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    groups = written(group_near_duplicates(docs, n=5, percent=80), "near-found")
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
-    # Rows that repeat an id are of one group; looking for them in the narrow result spares a shuffle of all texts.
-    repeats = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeats else kept
+    docs = _numbered(docs)
+    groups = written(group_near_duplicates(_by_row(docs), n=5, percent=80), "near-found").select(F.col("doc_id").alias("row"), "component_id")
+    # Most rows are alone in their group; only the others need their ids compared.
+    shared = groups.join(groups.where("row != component_id").select("component_id").distinct(), "component_id", "left_semi")
+    named = written(shared.join(docs.select("row", "doc_id"), "row"), "near-named")
+    # A NULL id comes after all others.
+    least = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("kept"))
+    dropped = named.join(least, "component_id").where("row != kept").select("row")
+    return docs.join(dropped, "row", "left_anti").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Overwrite credentials with asterisks; all documents stay."""
-    docs = docs.select(*COLUMNS)
-    spans = scan_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
-    found = docs.join(spans, "doc_id", "left")
+    docs = _numbered(docs)
+    spans = scan_secrets(_by_row(docs)).where(F.size("spans") > 0).select(F.col("doc_id").alias("row"), "spans")
+    found = docs.join(spans, "row", "left")
     return _with_text(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("spans"))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that sources reach their weights.
 
-    A document taken twice is two rows. The one in which a source's last pass ends is cut after the words still wanted. Ids
-    must be unique, as the removal of near duplicates leaves them.
+    A document taken twice is two rows. The one in which a source's last pass ends is cut after the words still wanted.
     """
-    docs = docs.select(*COLUMNS)
-    taken = written(mix_sources(docs, count_words(F.col("text"))).select("doc_id", "size", "taken").where("taken > 0"), "mix-taken")
+    docs = _numbered(docs)
+    taken = mix_sources(_by_row(docs), count_words(F.col("text"))).select(F.col("doc_id").alias("row"), "size", "taken")
+    taken = written(taken.where("taken > 0"), "mix-taken")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    found = docs.join(taken, "doc_id").select(*COLUMNS, "size", "taken", copies.alias("copy"))
+    found = docs.join(taken, "row").select(*COLUMNS, "size", "taken", copies.alias("copy"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     first_words = F.array_join(F.slice(F.split(F.ltrim("text"), GAP), F.lit(1), left.cast("int")), " ")
     return _with_text(found, F.when(left >= F.col("size"), F.col("text")).otherwise(first_words))

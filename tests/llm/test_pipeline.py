@@ -47,6 +47,15 @@ def test_mix_repeats_and_cuts_documents(spark, docs):
     assert all(r.n_chars == len(r.text) for r in mixed)
 
 
+def test_missing_and_repeated_ids_keep_their_texts(spark):
+    texts = [prose(i) for i in range(4)] + [prose(9) + ' token = "a1b2c3d4e5"']
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip([None, None, 7, 7, 7], texts)], SCHEMA)
+    assert sorted(r.text for r in pipeline.drop_near_duplicates(spark, docs, "").collect()) == sorted(texts)
+    masked = [r.text for r in pipeline.mask_secrets(spark, docs, "").collect()]
+    assert set(texts[:4]) < set(masked) and not any("a1b2c3d4e5" in t for t in masked)
+    assert {r.text for r in pipeline.mix_to_weights(spark, docs, "").collect()} >= set(texts[:4])
+
+
 def test_whole_run_and_empty_stages(spark, data_root, docs):
     packed = pipeline.run(spark, f"{data_root}/sf0.001")
     assert packed.count() > 0 and "sequence_id" in packed.columns
