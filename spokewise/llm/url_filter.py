@@ -6,9 +6,12 @@ bad site is suspect. Both are personalised PageRanks over the host graph. A host
 where distrust makes up more than ``most_distrust`` of the two.
 
 Links are summed per pair of hosts before the first round, so rounds work on the host graph, not
-on pages. Each round is one join and one partial sum; ranks are written out every few rounds.
+on pages. Each round is one join and one partial sum. Every few rounds ranks are written out and compared with
+those of the round before; rounds end when ranks have settled and no new host is reached.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,22 +54,31 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.select("source", target.alias("target")).where("source != '' and target != '' and source != target")
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 12, written_every: int = 4) -> DataFrame:
+def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, written_every: int = 4) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``seeds``: ``(kind, host, seed)``, each kind adding up to 1. ``edges``: ``(kind, source, target, weight)``, where the
-    weights of a source add up to 1. Returns ``(kind, host, rank)``.
+    weights of a source add up to 1. Returns ``(kind, host, rank)`` once a round changes ranks by less than ``tolerance`` in sum
+    and reaches no new host.
     """
     start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("rank"))
     ranks = seeds.select("kind", "host", F.col("seed").alias("rank"))
-    for i in range(1, rounds + 1):
+    for i in count(1):
+        compared = i % written_every == 0
+        known = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"), F.lit(1).alias("known"))
         sent = ranks.join(edges, (ranks["kind"] == edges["kind"]) & (ranks["host"] == edges["source"])).select(
             ranks["kind"], F.col("target").alias("host"), (F.col("rank") * F.col("weight") * damping).alias("rank")
         )
-        ranks = start.unionByName(sent).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % written_every == 0:
-            ranks = written(ranks, "host-ranks")
-    return ranks
+        ranks = start.unionByName(sent)
+        if not compared:
+            ranks = ranks.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            continue
+        ranks = ranks.unionByName(known, allowMissingColumns=True).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("rank", "before", "known")])
+        ranks = written(ranks, "host-ranks")
+        change, new = ranks.agg(F.sum(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0)))), F.count_if(F.col("known").isNull())).first()
+        ranks = ranks.select("kind", "host", "rank")
+        if not new and (change or 0.0) < tolerance:
+            return ranks
 
 
 def _weighted(links: DataFrame, kind: str, source: str, target: str) -> DataFrame:

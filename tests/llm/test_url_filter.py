@@ -27,6 +27,12 @@ def test_hosts_are_judged_by_their_links(spark):
     assert [found[i].verdict for i in range(5)] == ["allow", "block", "allow", "block", "allow"]
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [f"h{i}.org" for i in range(18)] + ["spam.bad.com"]
+    found = judged(spark, ["http://h0.org/", "http://spam.bad.com/en/a"], list(zip(hosts, hosts[1:])))
+    assert found[0].verdict == "block"
+
+
 def test_links_are_resolved_to_hosts(spark):
     html = """<a href="/own">x</a><a HREF='//B.org/x'>y</a><a href="https://c.org?q">z</a><a href="http://a.org/self">s</a>"""
     pages = spark.createDataFrame([("http://a.org/", html), (None, html), ("http://a.org/", None)], "url string, html string")
