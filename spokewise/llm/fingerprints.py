@@ -86,19 +86,30 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / most).cast("double")
 
 
+def range_of(df: DataFrame, key: str, ranges: int) -> Column:
+    """The number of the range that holds ``key``, of at most ``ranges`` with about as many rows each."""
+    found = df.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.25 / ranges) if ranges > 1 else []
+    limits = sorted({min(int(x), 2**63 - 1) for x in found})
+    if not limits:
+        return F.lit(0)
+    held = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(limits).bit_length()))])
+    # A binary search for how many limits the key reaches.
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) <= F.col(key), at + step).otherwise(at))
+
+
 def with_next(df: DataFrame, key: str, columns: list[str], rows_per_bucket: int = 4096, most_buckets: int = 65536) -> DataFrame:
     """Add ``next_<column>`` from the row with the next lower ``key``; after the lowest comes the highest.
 
-    Keys are cut into ranges of equal width, rows are ordered within a range, and the highest row of
+    Keys are cut into ranges of about as many rows each, rows are ordered within a range, and the highest row of
     each range is repeated at the end of the range above. Only these keys, ``most_buckets`` at
     most, pass through the driver and are broadcast. Rows with equal keys follow each other.
     """
-    low, high, n = df.agg(F.min(key), F.max(key), F.count("*")).first()
+    n = df.count()
     if not n:
         return df.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     buckets = max(1, min(most_buckets, n // rows_per_bucket))
-    width = min((high - low) // buckets + 1, 2**62)
-    bucket = F.expr(f"{key} div {width}L")
+    bucket = range_of(df, key, buckets)
     tops = sorted(df.groupBy(bucket.alias("b")).agg(F.max(key).alias("top")).collect())
     # The top row of a range also ends the range above it; that of the highest range ends the lowest.
     ends = [(r.top, tops[(i + 1) % len(tops)].b) for i, r in enumerate(tops)]

@@ -45,3 +45,9 @@ def test_many_ranges_agree_with_one(documents):
     one, many = (sorted(fingerprints.with_next(df, "doc_id", ["text"], rows_per_bucket=n).collect()) for n in (1000, 3))
     assert one == many and {r.doc_id: r.next_text for r in one} == {i * i: f"t{(i - 1) % 50}" for i in range(50)}
     assert fingerprints.with_next(df.where("false"), "doc_id", ["text"]).count() == 0
+
+
+def test_one_far_id_leaves_ranges_even(documents):
+    df = documents([(i, "t") for i in range(400)] + [(2**62, "far")])
+    counts = [r["count"] for r in df.groupBy(fingerprints.range_of(df, "doc_id", 4).alias("range")).count().collect()]
+    assert len(counts) == 4 and max(counts) < 150
