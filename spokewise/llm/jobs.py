@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import fingerprints, language_id, maxent_lm, mixing, ngram_join, packing, quality, secrets, sharding
+from spokewise.llm import fingerprints, language_id, line_quality, maxent_lm, mixing, ngram_join, packing, phrases, quality, runs, secrets, sharding
 from spokewise.llm.words import count_words
 
 
@@ -76,3 +76,31 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     test = language_id.held_out(F.col("doc_id"), 10)
     scored = maxent_lm.score_documents(docs, docs.where(~test))
     return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.mine_phrases(_read(spark, data_dir, "documents"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """How many runs each text has, the longest of them, and digests of all runs and of the text without repeats."""
+    found = runs.collapse_repeats(docs)
+    # The longest run; of equal ones the first, then the one with the least period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    rows = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    lines = F.array_join(F.transform(rows, lambda r: F.concat(r, F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from the lines of three quarters of the labelled ones."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    test = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = line_quality.train_line_quality(docs, labels.where(~test))
+    scored = line_quality.score_lines(docs, model)
+    return scored.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
