@@ -9,12 +9,13 @@ Longer phrases are counted only where all their shorter ones are frequent, so th
 texts: words, pairs, longer phrases. A bitmap of fixed size tells tasks which shorter phrases are frequent; where it is
 wrong, it lets a rare phrase pass, which is then counted for nothing.
 
-Words are known by 64-bit hashes until the phrases to report are settled. The stripes of the frequent prefixes
-are cut into segments by the following word, so that no task gets all of a hot one.
+Words are known by 64-bit hashes until the phrases to report are settled. Stripes of hot prefixes, which a
+thousandth of all words or more start, are cut into segments by the following word, so that no task gets all of one.
 """
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,37 +29,52 @@ from spokewise.session import written
 UNKNOWN = "und"
 IS_BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
 IS_BLANK = IS_BREAK | np.isin(np.arange(256), [9, 32])
-STRIPES = "lang string, prefix array<long>, segment int, words array<long>, texts array<string>, counts array<long>"
-#: Segments of a stripe by the number of words in its prefix, as powers of two; longer prefixes are not cut.
-SEGMENT_BITS = (8, 5, 2)
+STRIPES = "lang string, prefix array<long>, segment int, words array<long>, texts array<string>, counts array<int>"
+#: Segments of a hot stripe, as a power of two.
+SEGMENT_BITS = 8
+HOT_SHARE = 1000
 BITMAP_BITS = 26
 
 
-def _bit(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """A phrase's place in the bitmap; the same as :func:`_bitmap` computes."""
-    for i, w in enumerate(words):
-        lang = lang ^ (w >> np.uint64(11 + 7 * i))
-    return lang & np.uint64((1 << BITMAP_BITS) - 1)
-
-
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """The bitmap of phrases of ``size`` words, as bytes."""
-    bit = F.crc32("lang")
-    for i in range(size):
-        bit = bit.bitwiseXOR(F.shiftrightunsigned(F.col("phrase")[i], 11 + 7 * i))
-    at = phrases.select(bit.bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)).alias("bit"))
-    found = at.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
-    out = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
-    out[found["at"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return out.view(np.uint8)
-
-
-def stripes(columns: list[np.ndarray], lang: np.ndarray, names: list[str], texts: pa.Array | None) -> pa.RecordBatch:
-    """Count phrases, given word by word in ``columns``, into one row per language, prefix and segment."""
+@dataclass
+class Frequent:
+    """The frequent phrases of ``size`` words, as a bitmap, and the places in it of the hot ones, in rising order."""
+
+    size: int
+    bitmap: np.ndarray
+    hot: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: DataFrame, size: int, total: int) -> "Frequent":
+        """From ``(lang, phrase, a)``; ``total`` is the number of words in the corpus."""
+        bit = F.crc32("lang")
+        for i in range(size):
+            bit = bit.bitwiseXOR(F.shiftrightunsigned(F.col("phrase")[i], 11 + 7 * i))
+        at = phrases.select(bit.bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)).alias("bit"), "a")
+        found = at.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+        out = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
+        out[found["at"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+        # Shares add up to one, so there are few of these.
+        hot = [r["bit"] for r in at.where(F.col("a") * HOT_SHARE >= total).select("bit").distinct().collect()]
+        return cls(size, out.view(np.uint8), np.sort(np.array(hot, dtype=np.uint64)))
+
+    def places(self, lang: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The place of each phrase of neighbouring words; ``lang`` holds CRC-32 sums."""
+        n = max(len(words) - self.size + 1, 0)
+        bit = lang[:n]
+        for i in range(self.size):
+            bit = bit ^ (words[i : i + n] >> np.uint64(11 + 7 * i))
+        return bit & np.uint64((1 << BITMAP_BITS) - 1)
+
+    def holds(self, bit: np.ndarray) -> np.ndarray:
+        return (self.bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def stripes(columns: list[np.ndarray], lang: np.ndarray, hot: np.ndarray, names: list[str], texts: pa.Array | None) -> pa.RecordBatch:
+    """Count phrases, given word by word in ``columns``, into one row per language, prefix and, if it is ``hot``, segment."""
     *prefix, word = columns
-    bits = SEGMENT_BITS[len(prefix)] if len(prefix) < len(SEGMENT_BITS) else 0
     low = word & np.uint64(0xFFFFFFFF)
-    segment = (low >> np.uint64(32 - bits)).astype(np.int32)
+    segment = np.where(hot, low >> np.uint64(32 - SEGMENT_BITS), 0).astype(np.int32)
     key = lang.astype(np.uint64)
     for w in prefix:
         key = mixed(key + w)
@@ -75,7 +91,7 @@ def stripes(columns: list[np.ndarray], lang: np.ndarray, names: list[str], texts
     first = np.flatnonzero(changed[each])
     at = order[each[first]]
     ends = np.append(first, len(each)).astype(np.int32)
-    counts = np.diff(np.append(each, len(order)))
+    counts = np.diff(np.append(each, len(order))).astype(np.int32)
     parts = np.stack([w[at] for w in prefix], axis=1).ravel() if prefix else np.zeros(0, dtype=np.uint64)
     named = texts.take(pa.array(order[each])) if texts is not None else pa.array([], pa.string())
     return pa.RecordBatch.from_arrays(
@@ -91,10 +107,10 @@ def stripes(columns: list[np.ndarray], lang: np.ndarray, names: list[str], texts
     )
 
 
-def _count(docs: DataFrame, lengths: range, frequent: np.ndarray | None = None, known: int = 0, most: int = 1_000_000) -> DataFrame:
-    """Stripes of the phrases with ``lengths`` words of ``docs`` (``lang``, ``text``).
+def _count(docs: DataFrame, lengths: range, frequent: Frequent | None = None, most: int = 1_000_000) -> DataFrame:
+    """Stripes of the phrases with ``lengths`` words of ``docs`` (``lang``, ``text``), all of whose ``frequent`` shorter ones are such.
 
-    ``frequent`` is the bitmap of phrases of ``known`` words. Tasks add up about ``most`` words at a time.
+    Tasks add up about ``most`` words at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent) if frequent is not None else None
 
@@ -105,22 +121,20 @@ def _count(docs: DataFrame, lengths: range, frequent: np.ndarray | None = None,
         if 1 in lengths:
             ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
             named = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(letters))
-        good = None
         if shared:
-            n = len(words) - known + 1
-            salt = np.array([zlib.crc32(x.encode()) for x in names], dtype=np.uint64)[lang[:max(n, 0)]]
-            bit = _bit(salt, [words[i : i + n] for i in range(known)]) if n > 0 else np.zeros(0, dtype=np.uint64)
-            good = (shared.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            known = shared.value
+            bit = known.places(np.array([zlib.crc32(x.encode()) for x in names], dtype=np.uint64)[lang], words)
+            good, hot = known.holds(bit), np.isin(bit, known.hot)
         for m in lengths:
             n = len(words) - m + 1
             if n <= 0:
                 continue
             fits = piece[:n] == piece[m - 1 :]
-            for i in range(m - known + 1 if good is not None else 0):
+            for i in range(m - known.size + 1 if shared else 0):
                 fits &= good[i : i + n]
             at = np.flatnonzero(fits)
             if len(at):
-                yield stripes([words[at + i] for i in range(m)], lang[at], names, named)
+                yield stripes([words[at + i] for i in range(m)], lang[at], hot[at] if shared else np.ones(len(at), dtype=bool), names, named)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         held, size, pieces, codes = [], 0, 0, {}
@@ -170,11 +184,12 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, explained:
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     first = written(_count(docs, range(1, 2)), "phrase-word-stripes")
     totals = first.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    total = totals.agg(F.sum("n")).first()[0] or 0
     words = written(_merged(first, least), "phrase-words")
-    pairs = written(_merged(_count(docs, range(2, 3), _bitmap(words, 1), 1), least), "phrase-pairs")
+    pairs = written(_merged(_count(docs, range(2, 3), Frequent.of(words, 1, total)), least), "phrase-pairs")
     counts = words.unionByName(pairs)
     if longest > 2:
-        counts = counts.unionByName(written(_merged(_count(docs, range(3, longest + 1), _bitmap(pairs, 2), 2), least), "phrase-longer"))
+        counts = counts.unionByName(written(_merged(_count(docs, range(3, longest + 1), Frequent.of(pairs, 2, total)), least), "phrase-longer"))
     counts = counts.select("lang", "phrase", "a")
 
     size = F.size("phrase")
