@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 # Possessive repeats never step back, so fields of any length match in constant stack space.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-FIELD_PATTERN = f",({QUOTED}(?=,|$)|[^,]*)"
-QUOTED_PATTERN = f"^{QUOTED}$"
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# Patterns end in \z: a dollar sign would also match before a line break at the end, such as a stray carriage return.
+FIELD_PATTERN = rf",({QUOTED}(?=,|\z)|[^,]*)"
+QUOTED_PATTERN = rf"^{QUOTED}\z"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def csv_fields(line: Column) -> Column:
@@ -48,7 +49,7 @@ def text(value: Column) -> Column:
 
 
 def is_digits(value: Column) -> Column:
-    return F.coalesce(value.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(value.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def to_number(value: Column) -> Column:

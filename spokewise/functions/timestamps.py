@@ -24,7 +24,7 @@ SLASHED = f"^{_D}/{_D}/[0-9]{{4}}{_CLOCK}"
 
 def layout_kind(value: Column, slashed: bool = True, seconds_required: bool = False) -> Column:
     """1 for a dashed layout, 2 for a slashed one, NULL for text in no accepted layout."""
-    tail = f":{_D}$" if seconds_required else f"(?::{_D})?$"
+    tail = rf":{_D}\z" if seconds_required else rf"(?::{_D})?\z"
     kind = F.when(value.rlike(DASHED + tail), F.lit(1))
     if slashed:
         kind = kind.when(value.rlike(SLASHED + tail), F.lit(2))

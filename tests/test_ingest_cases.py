@@ -31,6 +31,15 @@ def test_legacy_layouts_and_rejects(spark):
     assert {r.source_year for r in out} == {2019}
 
 
+def test_fields_end_where_the_line_ends(spark):
+    # Made-up lines with a stray carriage return or line break after the last field.
+    ends = {"1": "1985", "2": "1985\r", "3": "1985\n", "4": '"1985"\r', "5": "\r"}
+    lines = [f"{i},2018-01-01 9:12:00,2018-01-01 9:32:00,11,600,6,Birch,6,Birch,Customer,Male,{end}" for i, end in ends.items()]
+    lines += ["6\r,2018-01-01 9:12:00,2018-01-01 9:32:00,11,600,6,Birch,6,Birch,Customer,Male,", "7,2018-01-01 9:12:00\r,2018-01-01 9:32:00,11,600,6,Birch,6,Birch,Customer,Male,"]
+    out = ingest.ingest_legacy_trips(lines_df(spark, "rides_2018_q1_s00.csv", lines)).collect()
+    assert [r.trip_id for r in out] == ["1"]
+
+
 def test_year_comes_from_file_name_not_start_time(spark):
     lines = ["7,2018-12-31 23:50:00,2019-01-01 00:10:00,3,1200,5,Alder,6,Birch,Subscriber,Male,1990"]
     (row,) = ingest.ingest_legacy_trips(lines_df(spark, "rides_2016_2017_winter_s00.csv", lines)).collect()
