@@ -1,11 +1,13 @@
 """Hand-worked cases for the non-obvious semantics of the analysis jobs."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from helpers import BASE, trip, trips_df
+from spokewise import jobs
 from spokewise.functions.measures import Tariff, age_bin, minutes_rounded
 from spokewise.plans import fleet, forecast, money, quality, riders, stations, usage
 
@@ -198,6 +200,29 @@ def test_economics_sheet_by_hand(spark):
     assert dear.revenue == pytest.approx(7 / 3.25)
 
 
+def test_additive_band_holds_at_a_high_level(spark):
+    noise = random.Random(1)
+    rows = [("high", date(2015 + i // 12, 1 + i % 12, 1), 1e9 + noise.gauss(0, 1)) for i in range(120)]
+    known = {r[1]: r[2] for r in rows}
+    out = [r for r in forecast.forecast_additive(spark.createDataFrame(rows, "series string, ds date, y double")).collect() if r.ds in known]
+    assert 0.65 <= sum(r.yhat_lower <= known[r.ds] <= r.yhat_upper for r in out) / len(out) <= 0.95
+
+
+def test_yearly_figures_match_the_single_analyses(spark, data_root):
+    trips = jobs.trips(spark, f"{data_root}/sf0.001").cache()
+    found = {(r.series, r.ds.year): r.y for r in forecast.yearly_figures(trips).collect()}
+    parts = {
+        "mean_age": (riders.mean_age_by_year(trips), "mean_age"), "active_bikes": (fleet.active_bikes_by_year(trips), "bikes"),
+        "repairs": (fleet.repairs_by_year(trips), "repairs"), "mileage": (fleet.fleet_mileage_by_year(trips), "km"),
+    }
+    expected = {(name, r.year): r[value] for name, (df, value) in parts.items() for r in df.collect()}
+    for r in riders.rider_class_by_year(trips, (2013, 2022)).collect():
+        expected |= {("casual", r.year): r.casual_trips, ("member", r.year): r.member_trips}
+    trips.unpersist()
+    assert found.keys() == expected.keys()
+    assert all(found[k] == v or math.isclose(found[k], v) for k, v in expected.items())
+
+
 def test_forecast_repairs_by_hand(spark):
     rows = []
     for year in range(2013, 2020):
