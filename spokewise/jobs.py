@@ -13,7 +13,7 @@ session's checkpoint folder, in a fresh sub-folder per run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import fleet, forecast, ingest, money, quality, riders, stations, usage
+from spokewise.plans import fleet, forecast, ingest, money, quality, riders, station_months, stations, usage
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS
 from spokewise.session import new_work_path
 from spokewise.sources import trip_store
@@ -436,3 +436,22 @@ def station_daily_net_flow(spark, data_dir):
 
 def monthly_trips_by_rider_class(spark, data_dir):
     return riders.monthly_trips_by_rider_class(trips(spark, data_dir))
+
+
+def monthly_bike_stocktake(spark, data_dir):
+    return usage.monthly_bike_stocktake(_positionless(spark, data_dir))
+
+
+def station_idle_days(spark, data_dir):
+    return usage.station_idle_days(_positionless(spark, data_dir))
+
+
+def nearest_station(spark, data_dir):
+    return usage.nearest_station(_positionless(spark, data_dir))
+
+
+def refresh_station_months(spark, data_dir):
+    """Take the trips of each log generation into a fresh store, one after the other, and return the counts."""
+    store = new_work_path(spark, "station-months")
+    station_months.add_trips(ingest_legacy_trips(spark, data_dir), store)
+    return station_months.add_trips(ingest_modern_trips(spark, data_dir), store)

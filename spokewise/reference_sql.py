@@ -3,7 +3,7 @@
 The statements read the raw line tables, registered as views under their names.
 """
 
-from spokewise.plans import fleet, forecast, ingest, money, quality, riders, stations
+from spokewise.plans import fleet, forecast, ingest, money, quality, riders, stations, usage
 
 REFERENCE_SQL = {
     "ingest_legacy_trips": ingest.LEGACY_TRIPS_SQL,
@@ -74,4 +74,9 @@ REFERENCE_SQL = {
     "forecast_mean_age": forecast.FORECAST_MEAN_AGE_SQL,
     "forecast_active_bikes": forecast.FORECAST_ACTIVE_BIKES_SQL,
     "forecast_mileage": forecast.FORECAST_MILEAGE_SQL,
+    "latest_trips": usage.LATEST_TRIPS_SQL,
+    "monthly_bike_stocktake": usage.MONTHLY_BIKE_STOCKTAKE_SQL,
+    "station_idle_days": usage.STATION_IDLE_DAYS_SQL,
+    "nearest_station": usage.NEAREST_STATION_SQL,
+    "refresh_station_months": usage.STATION_MONTHS_SQL,
 }
