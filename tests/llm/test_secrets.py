@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,24 @@ def test_masking_keeps_lengths(documents):
     df = documents([(1, "é token=abcdefgh end")])
     joined = df.join(secrets.scan_secrets(df), "doc_id").select(secrets.mask_spans(F.col("text"), F.col("spans")).alias("t"))
     assert joined.first().t == "é " + "*" * 14 + " end"
+
+
+def test_many_matches_in_one_text_are_quick(spark, documents):
+    # Made-up hashes, some of them within assignments.
+    text = " ".join(f"é{i:032x}" if i % 3 else f"token={i:032x}" for i in range(100_000))
+    df = documents([(1, text), (2, "é")])
+    began = time.monotonic()
+    spans = secrets.scan_secrets(df)
+    masked = {r.doc_id: r.t for r in df.join(spans, "doc_id").select("doc_id", secrets.mask_spans(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert time.monotonic() - began < 60
+    assert masked == {1: " ".join("é" + "*" * 32 if i % 3 else "*" * 38 for i in range(100_000)), 2: "é"}
+    assert listed(spans)[1] == expected(text)
+
+
+def test_overlapping_spans_are_masked_whole(documents):
+    texts = ["0123456789abcdef01234567api_key=" + "f" * 30 + " é", "secret=AKIA" + "B" * 16 + "AKIA", "a://me:password=abcdefg@host é"]
+    df = documents(list(enumerate(texts)))
+    found = df.join(secrets.scan_secrets(df), "doc_id").select("doc_id", "text", "spans", secrets.mask_spans(F.col("text"), F.col("spans")).alias("t")).collect()
+    for r in found:
+        hidden = {i for s in r.spans for i in range(s.start, s.end)}
+        assert r.t == "".join("*" if i in hidden else c for i, c in enumerate(r.text)) and hidden
