@@ -16,6 +16,7 @@ Spark assigns all pieces in parallel.
 
 import base64
 import os
+import warnings
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -45,9 +46,21 @@ def _tokenizer(folder: str | None):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(folder: str | None):
+    """The same vocabulary in a slower library, which takes texts of any kind."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def token_ids(text: str | None, folder: str | None = None, end_id: int = 1) -> np.ndarray:
     """The document's ids as little-endian unsigned 32-bit numbers, with ``end_id`` at the end."""
-    ids = _tokenizer(folder).encode_to_numpy(text, allowed_special="all") if text else []
+    try:
+        ids = _tokenizer(folder).encode_to_numpy(text, allowed_special="all") if text else []
+    except ValueError:
+        # Its pattern search gives up on very long runs of white space.
+        ids = _patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
     return np.append(np.asarray(ids, dtype="<u4"), np.uint32(end_id)).astype("<u4")
 
 
@@ -91,7 +104,7 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[fl
 def solve_patterns(lengths: np.ndarray, counts: np.ndarray, size: int, most_rounds: int = 2000) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (as columns) and how often to use each, so that all pieces are covered with fewest sequences.
 
-    Simplex steps on the current patterns; stopping at ``most_rounds`` still gives a full, if longer, packing.
+    Simplex steps on the current patterns. Stopping at ``most_rounds`` still gives a full, if longer, packing, and a warning.
     """
     patterns = np.diag(size // lengths).astype(float)
     for _ in range(most_rounds):
@@ -102,6 +115,8 @@ def solve_patterns(lengths: np.ndarray, counts: np.ndarray, size: int, most_roun
         change = np.linalg.solve(patterns, new)
         ratio = np.where(change > 1e-9, use / np.where(change > 1e-9, change, 1), np.inf)
         patterns[:, int(ratio.argmin())] = new
+    else:
+        warnings.warn(f"packing patterns were still improving after {most_rounds} rounds; expect more padding", stacklevel=2)
     return patterns.astype(np.int64), np.linalg.solve(patterns, counts)
 
 

@@ -49,3 +49,9 @@ def test_patterns_reach_the_lower_bound():
     lengths, counts = np.array([4, 6]), np.array([9.0, 5.0])
     patterns, use = packing.solve_patterns(lengths, counts, 12)
     assert np.allclose(patterns @ use, counts) and np.isclose(use.sum(), 5.5)
+
+
+def test_long_runs_of_spaces_keep_their_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "one" + " " * 2_000_000 + "two\n\n three"
+    assert packing.token_ids(text).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
