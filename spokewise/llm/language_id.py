@@ -9,19 +9,19 @@ rows); the models are small matrices that go to all tasks. Prediction is one pas
 texts without a shuffle.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEATURES = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Language codes by family; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": "af da de en is lb nb nl nn no sv",
@@ -144,22 +144,25 @@ def train_language_id(labelled: DataFrame, per_language: int = 600, seed: int =
 def with_language(docs: DataFrame, model: LanguageModel | None, batch: int = 100) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, from its whole ``text`` alone.
 
-    NULL texts, texts without a letter, and all texts when there is no model get ``und`` with score 0.
+    NULL texts, texts without a letter, and all texts when there is no model get ``und`` with score 0. Columns of ``docs``
+    with these names are replaced. Texts become Python strings ``batch`` rows at a time, which keeps workers small.
     """
-    kept = [f for f in docs.schema if f.name not in ("lang_pred", "score")]
-
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
-        for at in range(0, len(known), batch):
-            some = known[at : at + batch]
-            langs[some], scores[some] = model.predict([texts.iloc[i] for i in some])
-        return pd.DataFrame({"lang_pred": langs, "score": scores})
-
-    return docs.select(*[F.col(f"`{f.name}`") for f in kept], predict("text").alias("_found")).select(
-        *[F.col(f"`{f.name}`") for f in kept], "_found.lang_pred", "_found.score"
-    )
+    kept = docs.select(*[F.col(f"`{f.name}`") for f in docs.schema if f.name not in ("lang_pred", "score")])
+    names = [*kept.columns, "lang_pred", "score"]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, batch):
+                some = whole.slice(at, batch)
+                texts = some.column("text").to_pylist()
+                langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+                known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
+                if known:
+                    langs[known], scores[known] = model.predict([texts[i] for i in known])
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(langs, pa.string()), pa.array(scores)], names=names)
+
+    schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return kept.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column, parts: int) -> Column:

@@ -14,9 +14,9 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_texts_without_letters_and_missing_models(documents):
-    df = documents([(1, None), (2, ""), (3, "123 !?"), (4, "the house and the garden"), (5, "das haus und der garten")], lang="en")
+    df = documents([(1, None), (2, ""), (3, "123 !?"), (4, "the house and the garden"), (5, "das haus und der garten"), (6, "\u00bd \u00b2 12 \u2167")], lang="en")
     model = language_id.train_language_id(df)
-    assert {r.doc_id: r.lang_pred for r in language_id.with_language(df, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+    assert {r.doc_id: r.lang_pred for r in language_id.with_language(df, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en", 6: "und"}
     assert language_id.train_language_id(df.where("false")) is None
     clash = df.withColumn("score", F.lit("own")).withColumn("lang_pred", F.lit("own"))
     assert {(r.lang_pred, r.score) for r in language_id.with_language(clash, None).collect()} == {("und", 0.0)}
