@@ -13,7 +13,7 @@ from spokewise.llm.mixing import mix_sources
 from spokewise.llm.ngram_join import group_near_duplicates
 from spokewise.llm.packing import pack_documents
 from spokewise.llm.secrets import mask_spans, scan_secrets
-from spokewise.llm.words import GAP, count_words
+from spokewise.llm.words import GAP, WORD, count_words
 from spokewise.session import written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -72,7 +72,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     found = docs.join(taken, "row").select(*COLUMNS, "size", "taken", copies.alias("copy"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    first_words = F.array_join(F.slice(F.split(F.ltrim("text"), GAP), F.lit(1), left.cast("int")), " ")
+    # Each word with the white space before it, so that what stays of a text stays unchanged.
+    words = F.regexp_extract_all("text", F.lit(f"(?:{GAP})?{WORD}"), F.lit(0))
+    first_words = F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")
     return _with_text(found, F.when(left >= F.col("size"), F.col("text")).otherwise(first_words))
 
 

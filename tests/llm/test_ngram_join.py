@@ -74,3 +74,11 @@ def test_sketches_never_reject_a_link():
         b = a[: len(a) - len(a) // 10]
         sketches = [ngram_join.parity_sketches(x, np.array([0, len(x)]))[0] for x in (a, b)]
         assert ngram_join.sketch_allows(*sketches, len(a), len(b), 90)
+
+
+def test_words_with_swapped_blocks_are_different(documents):
+    # Made-up words of 4,096 letters twice over, in both orders.
+    x, y = "ab" * 2048, "cd" * 2048
+    rows = [(1, x + y), (2, y + x), (3, x + y)]
+    found = ngram_join.group_near_duplicates(documents(rows), n=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}

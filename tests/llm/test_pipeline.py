@@ -47,6 +47,13 @@ def test_mix_repeats_and_cuts_documents(spark, docs):
     assert all(r.n_chars == len(r.text) for r in mixed)
 
 
+def test_cut_documents_keep_their_line_breaks(spark):
+    texts = ["\n" + prose(i).replace(" ", "\n  ") for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    mixed = pipeline.mix_to_weights(spark, docs, "").collect()
+    assert all(texts[r.doc_id].startswith(r.text) for r in mixed) and any(r.text != texts[r.doc_id] for r in mixed)
+
+
 def test_missing_and_repeated_ids_keep_their_texts(spark):
     texts = [prose(i) for i in range(4)] + [prose(9) + ' token = "a1b2c3d4e5"']
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip([None, None, 7, 7, 7], texts)], SCHEMA)
