@@ -5,9 +5,9 @@ build stripes for their own texts, Spark deals them out by prefix and merges the
 merged stripes hold everything that the rest needs: the counts of all extensions, of the parts into which a
 phrase can be cut, and, as the maximum over a stripe, how much of a phrase one longer phrase explains.
 
-Longer phrases are counted only where all their shorter ones are frequent, so there are three passes over the
-texts: words, pairs, longer phrases. A bitmap of fixed size tells tasks which shorter phrases are frequent; where it is
-wrong, it lets a rare phrase pass, which is then counted for nothing.
+Each length takes a pass over the texts, and a phrase is counted only where the two phrases of one word less in it are
+frequent. A bitmap of fixed size tells tasks which these are; where it is wrong, it lets a rare phrase
+pass, which is then counted for nothing.
 
 Words are known by 64-bit hashes until the phrases to report are settled. Stripes of hot prefixes, which a
 thousandth of all words or more start, are cut into segments by the following word, so that no task gets all of one.
@@ -29,7 +29,7 @@ from spokewise.session import written
 UNKNOWN = "und"
 IS_BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
 IS_BLANK = IS_BREAK | np.isin(np.arange(256), [9, 32])
-STRIPES = "lang string, prefix array<long>, segment int, words array<long>, texts array<string>, counts array<int>"
+STRIPES = "lang string, prefix array<long>, segment int, words array<long>, counts array<int>"
 #: Segments of a hot stripe, as a power of two.
 SEGMENT_BITS = 8
 HOT_SHARE = 1000
@@ -93,22 +93,20 @@ def stripes(columns: list[np.ndarray], lang: np.ndarray, hot: np.ndarray, names:
     ends = np.append(first, len(each)).astype(np.int32)
     counts = np.diff(np.append(each, len(order))).astype(np.int32)
     parts = np.stack([w[at] for w in prefix], axis=1).ravel() if prefix else np.zeros(0, dtype=np.uint64)
-    named = texts.take(pa.array(order[each])) if texts is not None else pa.array([], pa.string())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(names).take(pa.array(lang[at])),
-            pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * len(prefix), parts.view(np.int64)),
-            pa.array(segment[at]),
-            pa.ListArray.from_arrays(ends, word[each].view(np.int64)),
-            pa.ListArray.from_arrays(ends if texts is not None else np.zeros(len(ends), dtype=np.int32), named),
-            pa.ListArray.from_arrays(ends, counts),
-        ],
-        names=["lang", "prefix", "segment", "words", "texts", "counts"],
-    )
+    columns = {
+        "lang": pa.array(names).take(pa.array(lang[at])),
+        "prefix": pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * len(prefix), parts.view(np.int64)),
+        "segment": pa.array(segment[at]),
+        "words": pa.ListArray.from_arrays(ends, word[each].view(np.int64)),
+        "counts": pa.ListArray.from_arrays(ends, counts),
+    }
+    if texts is not None:
+        columns["texts"] = pa.ListArray.from_arrays(ends, texts.take(pa.array(order[each])))
+    return pa.RecordBatch.from_pydict(columns)
 
 
-def _count(docs: DataFrame, lengths: range, frequent: Frequent | None = None, most: int = 1_000_000) -> DataFrame:
-    """Stripes of the phrases with ``lengths`` words of ``docs`` (``lang``, ``text``), all of whose ``frequent`` shorter ones are such.
+def _count(docs: DataFrame, frequent: Frequent | None = None, most: int = 1_000_000) -> DataFrame:
+    """Stripes of the words in ``docs`` (``lang``, ``text``), with their texts, or of the phrases one word longer than the ``frequent`` ones.
 
     Tasks add up about ``most`` words at a time.
     """
@@ -116,54 +114,52 @@ def _count(docs: DataFrame, lengths: range, frequent: Frequent | None = None, mo
 
     def flush(held: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
         letters, sizes, piece, lang = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         words = hash_letters(letters, sizes)
-        named = None
-        if 1 in lengths:
-            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            named = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(letters))
         if shared:
             known = shared.value
             bit = known.places(np.array([zlib.crc32(x.encode()) for x in names], dtype=np.uint64)[lang], words)
             good, hot = known.holds(bit), np.isin(bit, known.hot)
-        for m in lengths:
-            n = len(words) - m + 1
-            if n <= 0:
-                continue
-            fits = piece[:n] == piece[m - 1 :]
-            for i in range(m - known.size + 1 if shared else 0):
-                fits &= good[i : i + n]
-            at = np.flatnonzero(fits)
-            if len(at):
-                yield stripes([words[at + i] for i in range(m)], lang[at], hot[at] if shared else np.ones(len(at), dtype=bool), names, named)
+            at = np.flatnonzero(good[:-1] & good[1:] & (piece[: -known.size] == piece[known.size :])) if len(good) > 1 else []
+            if not len(at):
+                return
+            out = stripes([words[at + i] for i in range(known.size + 1)], lang[at], hot[at], names, None)
+        else:
+            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            named = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(letters))
+            out = stripes([words], lang, np.ones(len(words), dtype=bool), names, named)
+        for i in range(0, out.num_rows, 50_000):
+            yield out.slice(i, 50_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         held, size, pieces, codes = [], 0, 0, {}
         for pdf in batches:
-            langs = np.array([codes.setdefault(x, len(codes)) for x in pdf["lang"]], dtype=np.int64)
+            langs = np.array([codes.setdefault(x, len(codes)) for x in pdf["lang"]], dtype=np.int32)
             for first, texts in text_blocks(pdf["text"]):
                 raw = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
                 blank = IS_BLANK[raw]
                 starts, ends = word_edges(blank)
                 of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
                 piece = np.cumsum(IS_BREAK[raw])
-                held.append((raw[~blank], ends - starts, piece[starts] + pieces, langs[first + of]))
+                held.append((raw[~blank], (ends - starts).astype(np.int32), piece[starts] + pieces, langs[first + of]))
                 pieces += int(piece[-1]) + 1
                 size += len(starts)
                 if size >= most:
                     yield from flush(held, list(codes))
-                    held, size = [], 0
+                    size = 0
         if size:
             yield from flush(held, list(codes))
 
-    return map_texts(docs.select("lang", "text"), count, STRIPES)
+    return map_texts(docs.select("lang", "text"), count, STRIPES if frequent else f"{STRIPES}, texts array<string>")
 
 
 def _merged(found: DataFrame, least: int) -> DataFrame:
-    """Stripes added up word by word: ``(lang, phrase, text, a)`` for phrases found ``least`` times or more."""
+    """Stripes added up word by word: ``(lang, phrase, a)`` for phrases found ``least`` times or more, and ``texts`` if there are any."""
     keys = ["lang", "prefix", "segment"]
-    each = found.repartition(*keys).select(*keys, F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("texts").alias("text"), F.col("counts").alias("times"))))
-    sums = each.groupBy(*keys, "word", "text").agg(F.sum("times").alias("a")).where(F.col("a") >= least)
-    return sums.select("lang", F.concat("prefix", F.array("word")).alias("phrase"), "text", "a")
+    named = [c for c in found.columns if c == "texts"]
+    each = found.repartition(*keys).select(*keys, F.inline(F.arrays_zip("words", "counts", *named)))
+    sums = each.groupBy(*keys, "words", *named).agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
+    return sums.select("lang", F.concat("prefix", F.array("words")).alias("phrase"), "a", *named)
 
 
 def _exact(value: Column) -> Column:
@@ -182,15 +178,15 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, explained:
     ``a``, then phrase. Repeated rows count each time; an empty table gives no rows.
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    first = written(_count(docs, range(1, 2)), "phrase-word-stripes")
+    first = written(_count(docs), "phrase-word-stripes")
     totals = first.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     total = totals.agg(F.sum("n")).first()[0] or 0
     words = written(_merged(first, least), "phrase-words")
-    pairs = written(_merged(_count(docs, range(2, 3), Frequent.of(words, 1, total)), least), "phrase-pairs")
-    counts = words.unionByName(pairs)
-    if longest > 2:
-        counts = counts.unionByName(written(_merged(_count(docs, range(3, longest + 1), Frequent.of(pairs, 2, total)), least), "phrase-longer"))
-    counts = counts.select("lang", "phrase", "a")
+    frequent = words.drop("texts")
+    counts = frequent
+    for size in range(1, longest):
+        frequent = written(_merged(_count(docs, Frequent.of(frequent, size, total)), least), "phrase-counts")
+        counts = counts.unionByName(frequent)
 
     size = F.size("phrase")
     candidates = counts.where(size > 1)
@@ -211,7 +207,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, longest: int = 4, explained:
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     ahead = scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top).drop("rank")
     each = ahead.select("*", F.posexplode("phrase").alias("at", "word"))
-    named = each.join(words.select("lang", F.col("phrase")[0].alias("word"), "text"), ["lang", "word"])
+    named = each.join(words.select("lang", F.col("phrase")[0].alias("word"), F.col("texts").alias("text")), ["lang", "word"])
     spelt = named.groupBy("lang", "phrase", "a", "l", "r", "score").agg(F.sort_array(F.collect_list(F.struct("at", "text"))).alias("parts"))
     spelt = spelt.withColumn("phrase", F.array_join("parts.text", " "))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
