@@ -5,6 +5,7 @@ written as Parquet and read again before the next stage starts, so a lost execut
 at most. All stages but the last return the columns of ``documents``.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number for each row in ``row``, written so that later reads find the same ones; ids may be NULL or repeat."""
-    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    """``docs`` with a key for each row in ``row``, the same at every read; ids may be NULL or repeat.
+
+    Rows of stored tables are known by a 64-bit hash of their file and place in it. Others are written out with a number each.
+    """
+    try:
+        return docs.select(*COLUMNS, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+    except AnalysisException:
+        return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:

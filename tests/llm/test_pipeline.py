@@ -54,9 +54,13 @@ def test_cut_documents_keep_their_line_breaks(spark):
     assert all(texts[r.doc_id].startswith(r.text) for r in mixed) and any(r.text != texts[r.doc_id] for r in mixed)
 
 
-def test_missing_and_repeated_ids_keep_their_texts(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_missing_and_repeated_ids_keep_their_texts(spark, tmp_path, stored):
     texts = [prose(i) for i in range(4)] + [prose(9) + ' token = "a1b2c3d4e5"']
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip([None, None, 7, 7, 7], texts)], SCHEMA)
+    if stored:
+        docs.repartition(2).write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
     assert sorted(r.text for r in pipeline.drop_near_duplicates(spark, docs, "").collect()) == sorted(texts)
     masked = [r.text for r in pipeline.mask_secrets(spark, docs, "").collect()]
     assert set(texts[:4]) < set(masked) and not any("a1b2c3d4e5" in t for t in masked)
