@@ -31,6 +31,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
         return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
 
 
+def _few(rows: DataFrame, name: str, items: Column, most: int = 1_000_000) -> DataFrame:
+    """``rows`` written out. With at most ``most`` ``items`` in all they are broadcast, so that a join doesn't shuffle the texts."""
+    rows = written(rows, name)
+    return F.broadcast(rows) if (rows.agg(F.sum(items)).first()[0] or 0) <= most else rows
+
+
 def _by_row(docs: DataFrame) -> DataFrame:
     """Numbered ``docs`` with the row numbers in place of the ids."""
     return docs.withColumn("doc_id", F.col("row")).select(*COLUMNS)
@@ -57,14 +63,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # A NULL id comes after all others.
     least = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("kept"))
     dropped = named.join(least, "component_id").where("row != kept").select("row")
-    return docs.join(dropped, "row", "left_anti").select(*COLUMNS)
+    return docs.join(_few(dropped, "near-dropped", F.lit(1)), "row", "left_anti").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Overwrite credentials with asterisks; all documents stay."""
     docs = _numbered(docs)
     spans = scan_secrets(_by_row(docs)).where(F.size("spans") > 0).select(F.col("doc_id").alias("row"), "spans")
-    found = docs.join(spans, "row", "left")
+    found = docs.join(_few(spans, "mask-spans", F.size("spans")), "row", "left")
     return _with_text(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("spans"))))
 
 
