@@ -113,14 +113,16 @@ def signatures(members: np.ndarray, level: np.ndarray, percent: int) -> tuple[np
         opens = np.zeros(n, dtype=bool)
         seen, first = np.unique(group, return_index=True)
         opens[first[seen >= 0]] = True
+        opened = np.cumsum(opens) - opens
         end = int(np.searchsorted(np.cumsum(~opens), missing + 1)) + 1
         rare = max(rare, int(np.count_nonzero(group[:end] < 0)))
         for g in seen[seen >= 0]:
             own = np.flatnonzero(group[:end] == g)
-            i, j = (own[k] for k in np.triu_indices(len(own), 1))
-            found.append(mixed(mixed(ranked[i]) + ranked[j] + salt))
-            # Every other group may have one common member further up.
-            reach.append(n - i + groups - 1)
+            i, j = np.triu_indices(len(own), 1)
+            found.append(mixed(mixed(ranked[own[i]]) + ranked[own[j]] + salt))
+            # In the first signature that two sets share, each group opened further up has one common member at most,
+            # and the group's own members before and between the two are not common.
+            reach.append(n - own[i] + opened[own[i]] - (i > 0) - (j - i - 1))
     found.append(ranked[:rare])
     reach.append(n - np.arange(rare))
     return np.concatenate(found).view(np.int64), np.concatenate(reach)
