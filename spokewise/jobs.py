@@ -13,7 +13,7 @@ session's checkpoint folder, in a fresh sub-folder per run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import fleet, forecast, ingest, money, quality, riders, station_months, stations, usage
+from spokewise.plans import fleet, forecast, ingest, money, quality, rebalancing, riders, station_months, stations, usage
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS
 from spokewise.session import new_work_path
 from spokewise.sources import trip_store
@@ -450,6 +450,10 @@ def nearest_station(spark, data_dir):
     return usage.nearest_station(_positionless(spark, data_dir))
 
 
+def rebalancing_plan(spark, data_dir):
+    return rebalancing.rebalancing_plan(trips(spark, data_dir))
+
+
 def refresh_station_months(spark, data_dir):
     """Take the trips of each log generation into a fresh store, one after the other, and return the counts."""
     store = new_work_path(spark, "station-months")
