@@ -13,9 +13,9 @@ session's checkpoint folder, in a fresh sub-folder per run.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import fleet, forecast, ingest, money, quality, rebalancing, riders, station_months, stations, usage
+from spokewise.plans import fleet, forecast, ingest, money, quality, rebalancing, ride_times, riders, station_months, stations, usage
 from spokewise.schema import LEGACY_YEARS, MODERN_YEARS
-from spokewise.session import new_work_path
+from spokewise.session import new_work_path, written
 from spokewise.sources import trip_store
 from spokewise.sources.raw_lines import LEGACY_LINES, MODERN_LINES, STATION_LINES, read_named_table, table_path
 from spokewise.streaming import trip_stream
@@ -454,6 +454,11 @@ def rebalancing_plan(spark, data_dir):
     return rebalancing.rebalancing_plan(trips(spark, data_dir))
 
 
+def ride_time_percentiles(spark, data_dir):
+    """Store the monthly sketches, and take months, quarters and years from them."""
+    return ride_times.ride_time_percentiles(written(ride_times.ride_time_sketches(_positionless(spark, data_dir)), "ride-times"))
+
+
 def refresh_station_months(spark, data_dir):
     """Take the trips of each log generation into a fresh store, one after the other, and return the counts."""
     store = new_work_path(spark, "station-months")
