@@ -80,7 +80,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document taken twice is two rows. The one in which a source's last pass ends is cut after the words still wanted.
     """
     docs = _numbered(docs)
-    taken = mix_sources(_by_row(docs), count_words(F.col("text"))).select(F.col("doc_id").alias("row"), "size", "taken")
+    # Row numbers depend on where the documents are stored; the mix must not.
+    content = docs.select(F.col("row").alias("doc_id"), "source", "text", F.xxhash64("doc_id", "text").alias("content"))
+    taken = mix_sources(content, count_words(F.col("text")), order=F.col("content")).select(F.col("doc_id").alias("row"), "size", "taken")
     taken = written(taken.where("taken > 0"), "mix-taken")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     found = docs.join(taken, "row").select(*COLUMNS, "size", "taken", copies.alias("copy"))

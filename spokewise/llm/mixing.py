@@ -66,6 +66,7 @@ def mix_sources(
     budget: float = 1.5,
     max_epochs: float = 2.0,
     seed: int = 7,
+    order: Column | None = None,
 ) -> DataFrame:
     """How much of each document a weighted mix takes.
 
@@ -73,12 +74,12 @@ def mix_sources(
     ``(doc_id, size, source, source_size, target, taken)``, one row per row of ``docs``.
     ``budget`` is the mix's size in multiples of the whole corpus. NULL is a source of its
     own. Documents of size 0 are taken 0 times; an empty table gives no rows. Rows that
-    repeat in full are separate documents. The same seed gives the same mix.
+    repeat in full are separate documents. The same seed gives the same mix. The random order is drawn from ``order``,
+    ``doc_id`` by default; give it where ids differ from run to run.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id") if order is None else order)
     rows = written(
-        docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-        .withColumn("draw", draw)
+        docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
         .withColumn("bin", F.pmod("draw", F.lit(ORDER_BINS)).cast("int")),
         "mix-sizes",
     )

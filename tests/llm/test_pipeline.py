@@ -47,6 +47,15 @@ def test_mix_repeats_and_cuts_documents(spark, docs):
     assert all(r.n_chars == len(r.text) for r in mixed)
 
 
+def test_mix_does_not_depend_on_where_documents_are_stored(spark, tmp_path, docs):
+    found = []
+    for parts in (1, 3):
+        docs.repartition(parts).write.parquet(str(tmp_path / f"docs{parts}"))
+        mixed = pipeline.mix_to_weights(spark, spark.read.parquet(str(tmp_path / f"docs{parts}")), "")
+        found.append(sorted((r.doc_id, r.text or "") for r in mixed.collect()))
+    assert found[0] == found[1]
+
+
 def test_cut_documents_keep_their_line_breaks(spark):
     texts = ["\n" + prose(i).replace(" ", "\n  ") for i in range(5)]
     docs = spark.createDataFrame([(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(texts)], SCHEMA)
