@@ -434,6 +434,10 @@ def station_daily_net_flow(spark, data_dir):
     return stations.station_daily_net_flow(_positionless(spark, data_dir))
 
 
+def station_districts(spark, data_dir):
+    return stations.station_districts(_positionless(spark, data_dir))
+
+
 def monthly_trips_by_rider_class(spark, data_dir):
     return riders.monthly_trips_by_rider_class(trips(spark, data_dir))
 

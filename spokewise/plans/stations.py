@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import planar_metres
+from spokewise.operators.communities import communities
 from spokewise.operators.components import connected_components
 from spokewise.operators.histogram import equal_width_histogram
 from spokewise.plans.ingest import with_trips_sql
+from spokewise.plans.usage import latest_trips
 from spokewise.schema import ALL_YEARS
 
 NETWORK_YEAR = 2023
@@ -58,6 +60,16 @@ def route_components(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("station"), "component", "component_size")
 
 
+def station_districts(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
+    """Stations grouped so that most rides of a year stay inside a group, each named after its least station.
+
+    Trips are the latest versions with both stations known. They are summed per pair of stations first.
+    """
+    rides = latest_trips(trips).where(F.col("source_year") == year).dropna(subset=["start_station", "end_station"])
+    found = communities(rides.select("start_station", "end_station", F.lit(1).alias("trips")), "start_station", "end_station", "trips")
+    return found.select(F.col("node").alias("station"), F.col("community").alias("district"))
+
+
 def station_modal_bike_type(trips: DataFrame, year: int = NETWORK_YEAR) -> DataFrame:
     """Departures per start station and its most used bike types (all ties, ascending)."""
     rows = trips.where((F.col("source_year") == year) & F.col("start_station").isNotNull())
