@@ -57,12 +57,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the least id of each group of near duplicates (five-word shingles, similarity 0.8)."""
     docs = _numbered(docs)
     groups = written(group_near_duplicates(_by_row(docs), n=5, percent=80), "near-found").select(F.col("doc_id").alias("row"), "component_id")
-    # Most rows are alone in their group; only the others need their ids compared.
-    shared = groups.join(groups.where("row != component_id").select("component_id").distinct(), "component_id", "left_semi")
-    named = written(shared.join(docs.select("row", "doc_id"), "row"), "near-named")
+    # Most rows are alone in their group; only the others need their ids compared. A group is named after one of its rows.
+    # No join is on the group, which may hold a large part of all rows.
+    others = groups.where("row != component_id")
+    named = others.unionByName(others.select(F.col("component_id").alias("row"), "component_id").distinct())
+    named = written(named.join(docs.select("row", "doc_id"), "row"), "near-named")
     # A NULL id comes after all others.
-    least = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("kept"))
-    dropped = named.join(least, "component_id").where("row != kept").select("row")
+    kept = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    dropped = named.select("row").join(kept, "row", "left_anti")
     return docs.join(_few(dropped, "near-dropped", F.lit(1)), "row", "left_anti").select(*COLUMNS)
 
 
