@@ -43,3 +43,16 @@ def test_no_labels_and_empty_tables(spark, documents):
     df = documents([(1, " ".join(f"w{i}" for i in range(60))), (2, None), (3, "word " * 60)])
     assert {r.doc_id: r.kept for r in quality.judge_quality(df, none).collect()} == {1: True, 2: False, 3: False}
     assert quality.judge_quality(df.where("false"), none).count() == 0
+
+
+def test_every_good_document_counts(spark, documents):
+    # Made-up texts: one in fifty good ones is full of symbols, too many to lose.
+    texts = [" ".join(f"{'#$%' if i % 50 == 0 else 'w'}{i}x{k}" for k in range(60)) for i in range(3000)]
+    df = documents(list(enumerate(texts)))
+    labels = df.selectExpr("doc_id", "1 AS quality")
+    rates = spark.createDataFrame([(i, *[float(i)] * 6) for i in range(30000)], ["draw", *quality.RATES])
+    forest = quality.IsolationForest(rates)
+    # Each of 30,000 rows is in one of the 100 trees.
+    assert forest.copies == 1 and forest.rows == 300
+    kept = quality.judge_quality(df, labels).where("kept").count()
+    assert 2970 <= kept <= 3000
