@@ -13,50 +13,92 @@ from spokewise.functions.measures import METRES_PER_DEGREE, planar_metres
 from spokewise.plans.usage import latest_trips
 
 
+def _first_tree(cost: np.ndarray, spare: list[int], need: list[int]) -> dict[tuple[int, int], int]:
+    """A plan that takes the cheapest pairs first. Its pairs link all rows and columns without a circle."""
+    spare, need, cols, found = [*spare], [*need], len(need), {}
+    for at in np.argsort(cost, axis=None, kind="stable").tolist():
+        i, j = divmod(at, cols)
+        if spare[i] and need[j]:
+            found[i, j] = n = min(spare[i], need[j])
+            spare[i] -= n
+            need[j] -= n
+            if len(found) == len(spare) + cols - 1:
+                break
+    return found
+
+
 def cheapest_moves(cost: np.ndarray, spare: np.ndarray, need: np.ndarray) -> np.ndarray:
-    """How many bikes go from each row to each column at the least total ``cost``; ``spare`` and ``need`` have one sum.
+    """How many bikes go from each row to each column at the least total ``cost``; ``spare`` and ``need`` are positive and have one sum.
 
-    Bikes are placed along shortest paths, which may redirect earlier ones. ``u`` and ``v`` are prices that keep the remaining
-    cost of every move at zero or more, and at zero where bikes move.
+    This is the simplex method for transport. The pairs in use form a tree over rows and columns. ``price`` makes each of them cost
+    nothing; while another pair costs less than nothing, bikes shift to it around the circle that it closes, until a pair runs empty.
     """
+    rows, cols = cost.shape
+    # Bikes are counted in small parts and every row gets one part more, so that no two pairs run empty at once and no step is in vain.
+    unit = 2 * rows + 2
+    parts = [int(n) * unit for n in need]
+    parts[-1] += rows
+    moved = _first_tree(cost, [int(n) * unit + 1 for n in spare], parts)
+    near: list[set[int]] = [set() for _ in range(rows + cols)]
+    for i, j in moved:
+        near[i].add(rows + j)
+        near[rows + j].add(i)
+    parent, depth, price = [-1] * (rows + cols), [0] * (rows + cols), np.zeros(rows + cols)
+
+    def hang(top: int, above: int) -> list[int]:
+        """Hang the part of the tree that begins with ``top`` below ``above``, and list its nodes."""
+        parent[top], depth[top] = above, depth[above] + 1 if above >= 0 else 0
+        found = [top]
+        for x in found:
+            for y in near[x]:
+                if y != parent[x]:
+                    parent[y], depth[y] = x, depth[x] + 1
+                    found.append(y)
+        return found
+
+    for x in hang(0, -1)[1:]:
+        y = parent[x]
+        price[x] = (cost[x, y - rows] if x < rows else cost[y, x - rows]) - price[y]
+    least, block, start, idle = -1e-11 * max(float(cost.max()), 1e-9), max(1, 2048 // cols), 0, 0
+    while idle < rows:
+        stop = min(start + block, rows)
+        left = cost[start:stop] - price[start:stop, None] - price[rows:]
+        i, j = divmod(int(left.argmin()), cols)
+        gain = float(left[i, j])
+        if gain >= least:
+            idle += stop - start
+            start = stop % rows
+            continue
+        idle, i = 0, i + start
+        # The circle: up from both ends to where they meet. Every second pair gives bikes to its neighbours.
+        ups: tuple[list[int], list[int]] = ([i], [rows + j])
+        while ups[0][-1] != ups[1][-1]:
+            way = ups[depth[ups[0][-1]] < depth[ups[1][-1]]]
+            way.append(parent[way[-1]])
+        gives, takes = [], [(i, j)]
+        for way in ups:
+            for k, (x, y) in enumerate(zip(way, way[1:])):
+                (takes if k % 2 else gives).append((x, y - rows) if x < rows else (y, x - rows))
+        out = min(gives, key=moved.__getitem__)
+        n, moved[i, j] = moved[out], 0
+        for pair in takes:
+            moved[pair] += n
+        for pair in gives:
+            moved[pair] -= n
+        del moved[out]
+        a, b = out[0], rows + out[1]
+        near[a].remove(b)
+        near[b].remove(a)
+        near[i].add(rows + j)
+        near[rows + j].add(i)
+        # The end of the new pair that lost its way to the root now hangs below the other end.
+        below = a if parent[a] == b else b
+        top, above = (i, rows + j) if below in ups[0][:-1] else (rows + j, i)
+        cut = np.array(hang(top, above))
+        price[cut] += np.where((cut < rows) == (top < rows), gain, -gain)
     moves = np.zeros(cost.shape, dtype=np.int64)
-    left, open_need = spare.astype(np.int64), need.astype(np.int64)
-    u, v = np.zeros(len(left)), cost.min(axis=0)
-    for source in range(len(left)):
-        while left[source]:
-            to_row, to_col = np.full(len(left), np.inf), np.full(len(open_need), np.inf)
-            col_before, row_before = np.full(len(left), -1), np.full(len(open_need), -1)
-            done = np.zeros(len(open_need), dtype=bool)
-            to_row[source], rows = 0.0, np.array([source])
-            while True:
-                if len(rows):
-                    through = to_row[rows, None] + np.maximum(cost[rows] - u[rows, None] - v, 0.0)
-                    best = through.argmin(axis=0)
-                    reach = through[best, np.arange(len(v))]
-                    closer = ~done & (reach < to_col)
-                    to_col[closer], row_before[closer] = reach[closer], rows[best[closer]]
-                col = int(np.where(done, np.inf, to_col).argmin())
-                done[col] = True
-                if open_need[col]:
-                    break
-                rows = np.flatnonzero((moves[:, col] > 0) & np.isinf(to_row))
-                to_row[rows], col_before[rows] = to_col[col], col
-            end = to_col[col]
-            u += np.maximum(end - to_row, 0.0)
-            v -= np.where(done, np.maximum(end - to_col, 0.0), 0.0)
-            path, at = [], col
-            while at >= 0:
-                path.append((row_before[at], at))
-                at = col_before[row_before[at]]
-            # Bikes that leave a column on the way are those that its next row on the path had sent there.
-            undone = [(row, before) for (row, _), (_, before) in zip(path, path[1:])]
-            n = min([left[source], open_need[col], *[moves[x] for x in undone]])
-            for x in path:
-                moves[x] += n
-            for x in undone:
-                moves[x] -= n
-            left[source] -= n
-            open_need[col] -= n
+    for pair, n in moved.items():
+        moves[pair] = (n + rows + 1) // unit
     return moves
 
 

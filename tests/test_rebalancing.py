@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import cache
+from time import process_time
 
 import numpy as np
 from helpers import trip, trips_df
@@ -50,3 +51,14 @@ def test_bikes_go_back_where_they_are_missing(spark):
     assert [r[:4] for r in found] == [(date(2019, 6, 1), "B", "A", 3), (date(2019, 6, 4), "C", "A", 1)]
     assert abs(found[1].metres - 11100) < 1e-6
     assert rebalancing_plan(trips_df(spark, [])).count() == 0
+
+
+def test_more_bikes_take_no_longer():
+    rng = np.random.default_rng(3)
+    places = rng.normal(0, 1, (2, 300, 2))
+    cost = np.hypot(*(places[0][:, None] - places[1]).transpose(2, 0, 1))
+    spare, need = (1 + rng.multinomial(20_000_000, rng.dirichlet(np.ones(300))) for _ in "ab")
+    started = process_time()
+    moves = cheapest_moves(cost, spare, need)
+    assert process_time() - started < 6
+    assert (moves >= 0).all() and (moves.sum(axis=1) == spare).all() and (moves.sum(axis=0) == need).all()
