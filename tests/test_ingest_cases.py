@@ -3,6 +3,9 @@
 from datetime import datetime
 
 from helpers import lines_df
+from pyspark.sql import functions as F
+from spokewise.functions.csv_lines import FIELD_PATTERN, csv_fields
+from spokewise.functions.timestamps import layout_kind, parse_time
 from spokewise.plans import ingest
 
 
@@ -127,3 +130,20 @@ def test_unique_names_keep_one_row_per_trip(spark):
     dim = ingest.station_dimension(stations)
     assert ingest.enrich_coordinates(trips, dim).count() == 4
     assert [r.start_lat for r in ingest.enrich_coordinates(trips, dim, unique_names=True).collect()] == [41.90]
+
+
+def test_lines_without_quotes_split_like_others(spark):
+    lines = ["", ",", "a,,b,", "a\rb,c\n,", " x , y", 'a"b,c', '"a,b",c', "é,\\,|"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    pattern = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD_PATTERN), 1)
+    assert all(r[0] == r[1] for r in df.select(csv_fields(F.col("line")), pattern).collect())
+
+
+def test_times_of_both_layouts(spark):
+    texts = {
+        "2020-1-2 3:4:5": datetime(2020, 1, 2, 3, 4, 5), "2020-01-02 03:04": datetime(2020, 1, 2, 3, 4), "1/2/2020 3:4": datetime(2020, 1, 2, 3, 4),
+        "12/31/2020 23:59:59": datetime(2020, 12, 31, 23, 59, 59), "2020-2-30 1:1:1": None, "13/2/2020 3:4": None, "2020-1-2 24:00": None,
+        "1/2/2020 3:60": None, "2020-1-2 3:4:60": None, "2020-1-2 3:4:5 ": None, "2020-1-2": None,
+    }
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    assert dict(df.select("t", parse_time(F.col("t"), layout_kind(F.col("t")))).collect()) == texts
