@@ -4,12 +4,19 @@ The measure is modularity: the share of weight inside groups less the share expe
 the nodes' total weights. As in Blondel et al., "Fast unfolding of communities in large networks" (2008), nodes move to
 the neighbouring group that raises it most, then whole groups do, until neither helps.
 
-Moves are made side by side. In each round a hashed part of the nodes moves at once, which is kept if modularity rises.
-If it doesn't, only moves that share no group are made: these change separate terms of the sum, so each
-brings its full gain. Rounds are joins and partial aggregates over links; the Spark driver sees two sums per round.
+Each round scores every node's best move, then takes the nodes nearest to moving, at most ``PART`` in a task, and moves
+these one after the other until none of them gains. Nodes that almost want to move are among them: they are what the
+others' moves would set off next, so few rounds are needed even where most nodes are linked. Large graphs have many such
+parts at once, which is kept if modularity rises; a single part always raises it. Rounds are joins and partial aggregates
+over links; the Spark driver sees three sums per round.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.components import connected_components
@@ -17,71 +24,98 @@ from spokewise.session import written
 
 #: Moves that gain less are not worth making.
 LEAST_GAIN = 1e-10
-#: So few nodes move one by one: trying them all at once seldom helps.
-FEW = 3
+#: So many nodes at most are moved one after the other in one task.
+PART = 256
+#: One such part for so many nodes of the graph.
+NODES_A_PART = 1024
 
 
-def _scored(links: DataFrame, nodes: DataFrame, total: float, turn: int) -> tuple[DataFrame, float, int]:
-    """Each node's best move ``(target, gain)``, the modularity of the groups as they are, and how many nodes would move.
+def _scored(links: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, float, int, int]:
+    """What each node's best move gains, the modularity of the groups as they are, and how many nodes would move, of how many.
 
     The modularity leaves out weight inside the nodes themselves, which no move changes.
     """
-    weights = nodes.groupBy("group").agg(F.sum("strength").alias("held"))
-    ties = links.join(nodes.select(F.col("node").alias("other"), "group"), "other").groupBy("node", "group").agg(F.sum("weight").alias("tied"))
+    placed = nodes.join(nodes.groupBy("group").agg(F.sum("strength").alias("held")), "group")
+    ties = links.join(placed.select(F.col("node").alias("other"), "group", "held"), "other")
+    ties = ties.groupBy("node", "group").agg(F.sum("weight").alias("tied"), F.first("held").alias("held"))
     # What a group offers a node: weight shared with it, less what chance would give.
-    expected = F.col("strength") * F.col("held") / (2 * total * total)
-    near = ties.join(weights, "group").join(nodes.select("node", "strength", F.col("group").alias("own")), "node")
-    offers = near.groupBy("node").agg(
-        F.max(F.when(F.col("group") != F.col("own"), F.struct((F.col("tied") / total - expected).alias("offer"), "group"))).alias("best"),
-        F.sum(F.when(F.col("group") == F.col("own"), F.col("tied"))).alias("tied"),
-    )
-    tied = F.coalesce("tied", F.lit(0)) / total
-    stay = tied - expected + F.col("strength") * F.col("strength") / (2 * total * total)
-    joins = F.coalesce(F.col("best.offer") > 0, F.lit(False))
-    moves = nodes.join(weights, "group").join(offers, "node", "left").select(
-        "node",
-        "strength",
-        "group",
-        # A node that no group suits starts one of its own, named like no other.
-        F.when(joins, F.col("best.group")).otherwise(F.concat(F.lit(f"{turn}/"), "node")).alias("target"),
-        (F.when(joins, F.col("best.offer")).otherwise(0.0) - stay).alias("gain"),
-        ((tied - expected) / 2).alias("part"),
+    offer = F.col("tied") / total - F.col("strength") * F.col("held") / (2 * total * total)
+    own = F.col("group") == F.col("own")
+    offers = ties.join(nodes.select("node", "strength", F.col("group").alias("own")), "node").groupBy("node", "strength", "own").agg(
+        F.max(F.when(~own, offer)).alias("best"), F.max(F.when(own, offer)).alias("stay"), F.max(F.when(own, F.col("held"))).alias("held")
     )
+    # A node that no group suits is better alone, which offers nothing.
+    gain = F.greatest("best", F.lit(0.0)) - F.col("stay") - F.col("strength") * F.col("strength") / (2 * total * total)
     seen = Observation()
-    wanted = F.count_if(F.col("gain") > LEAST_GAIN)
-    kept = written(moves.observe(seen, F.sum("part").alias("modularity"), wanted.alias("wanted")), "community-moves")
-    return kept, seen.get["modularity"] or 0.0, seen.get["wanted"] or 0
-
+    sums = [F.sum(F.col("stay") / 2).alias("modularity"), F.count_if(F.col("gain") > LEAST_GAIN).alias("wanted"), F.count("*").alias("nodes")]
+    moves = offers.select("node", "strength", F.col("own").alias("group"), "held", gain.alias("gain"), "stay")
+    kept = written(moves.observe(seen, *sums), "community-moves")
+    return kept, seen.get["modularity"] or 0.0, seen.get["wanted"] or 0, seen.get["nodes"] or 0
 
-def _moved(moves: DataFrame, chosen: Column) -> DataFrame:
-    return moves.select("node", "strength", F.when(chosen & (F.col("gain") > LEAST_GAIN), F.col("target")).otherwise(F.col("group")).alias("group"))
 
+def _part_moved(ties: pd.DataFrame, total: float, turn: int) -> pd.DataFrame:
+    """Move the nodes of one part one after the other, each to the group that suits it best, until none gains.
 
-def _moved_apart(moves: DataFrame) -> DataFrame:
-    """Make the best moves of which no two leave or enter the same group."""
-    wanted = moves.where(F.col("gain") > LEAST_GAIN)
-    claims = wanted.select("node", "gain", F.explode(F.array("group", "target")).alias("claimed"))
-    won = claims.groupBy("claimed").agg(F.max(F.struct("gain", "node"))["node"].alias("node"))
-    free = won.groupBy("node").agg((F.count("*") == 2).alias("free"))
-    return _moved(moves.join(free, "node", "left"), F.coalesce("free", F.lit(False)))
-
-
-def _settle(links: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, bool]:
+    ``ties`` holds the weight of each node's links: to each group, or to each ``other`` node if that is of this part too.
+    """
+    codes, groups = pd.factorize(ties["group"], sort=True)
+    ties = ties.assign(code=codes)
+    nodes = ties[ties["node"] == ties["other"]].sort_values(["gain", "node"], ascending=[False, True])
+    names, strength, at = nodes["node"].to_numpy(), nodes["strength"].to_numpy(float), nodes["code"].to_numpy()
+    # After the groups that exist there is room for a new one per node.
+    held = np.zeros(len(groups) + len(names))
+    held[codes] = ties["held"]
+    ties["place"] = pd.Index(names).get_indexer(ties["other"])
+    near = {}
+    for name, own in ties.groupby("node"):
+        inside = own["place"] >= 0
+        near[name] = [own.loc[~inside, "code"].to_numpy(), own.loc[inside, "place"].to_numpy(), np.r_[own.loc[~inside, "weight"], own.loc[inside, "weight"]].astype(float)]
+    moved = True
+    while moved:
+        moved = False
+        for i, name in enumerate(names):
+            fixed, inside, weight = near[name]
+            around, which = np.unique(np.r_[fixed, at[inside]], return_inverse=True)
+            by_chance = strength[i] / (2 * total * total)
+            offer = np.bincount(which, weight) / total - by_chance * held[around]
+            own = np.searchsorted(around, at[i])
+            stay, offer[own] = offer[own] + by_chance * strength[i], -np.inf
+            best = offer.argmax()
+            # Half the least gain, so that rounding never keeps a node that was found to gain.
+            if max(offer[best], 0) - stay > LEAST_GAIN / 2:
+                target = around[best] if offer[best] > 0 else np.setdiff1d(np.arange(len(groups), len(held)), at)[0]
+                held[at[i]] -= strength[i]
+                held[target] += strength[i]
+                at[i], moved = target, True
+    # New groups are named like no other.
+    labels = np.r_[np.asarray(groups, dtype=object), np.array([f"{turn}/{name}" for name in names], dtype=object)]
+    return pd.DataFrame({"node": names, "target": labels[at]})
+
+
+def _moved(links: DataFrame, moves: DataFrame, total: float, parts: int, turn: int) -> DataFrame:
+    """The nodes after those nearest to moving were moved, in ``parts`` parts side by side."""
+    part = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(parts)).alias("part")
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("gain"), "node"))
+    chosen = moves.select("node", "strength", "gain", part).withColumn("rank", rank).where(F.col("rank") <= PART).drop("rank")
+    others = moves.join(chosen.select("node", F.col("part").alias("other_part")), "node", "left").select(F.col("node").alias("other"), "group", "held", "other_part")
+    same = F.when(F.col("part") == F.col("other_part"), F.col("other"))
+    ties = links.join(chosen, "node").join(others, "other").groupBy("part", "node", "strength", "gain", "group", "held", same.alias("other")).agg(F.sum("weight").alias("weight"))
+    targets = ties.groupBy("part").applyInPandas(lambda rows: _part_moved(rows, total, turn), "node string, target string")
+    return written(moves.join(targets, "node", "left").select("node", "strength", F.coalesce("target", "group").alias("group")), "community-nodes")
+
+
+def _settle(links: DataFrame, nodes: DataFrame, total: float, turns: Iterator[int]) -> tuple[DataFrame, bool]:
     """Move nodes between groups until no single move raises modularity; also tells whether any node moved."""
-    turn, share = 1, 0.5
-    moves, modularity, wanted = _scored(links, nodes, total, turn)
+    moves, modularity, wanted, size = _scored(links, nodes, total)
     moved = wanted > 0
+    parts = most = max(1, size // NODES_A_PART)
     while wanted:
-        turn += 1
-        tried = None
-        if wanted > FEW:
-            draw = F.pmod(F.xxhash64(F.lit(str(turn)), "node"), F.lit(1 << 20)) < int(share * (1 << 20))
-            tried = _scored(links, _moved(moves, draw), total, turn)
-            rose = tried[1] > modularity + LEAST_GAIN
-            share = min(0.5, 2 * share) if rose else share / 2
-            tried = tried if rose else None
-        tried = tried or _scored(links, _moved_apart(moves), total, turn)
-        moves, modularity, wanted = tried
+        tried = _scored(links, _moved(links, moves, total, parts, next(turns)), total)
+        if parts == 1 or tried[1] > modularity + LEAST_GAIN:
+            moves, modularity, wanted, _ = tried
+            parts = min(most, 2 * parts)
+        else:
+            parts //= 2
     return moves.select("node", "strength", "group"), moved
 
 
@@ -96,24 +130,27 @@ def communities(edges: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
     ways = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))
     both = pairs.select(F.inline(ways), F.when(F.col("a") != F.col("b"), F.col("weight")).otherwise(0).alias("weight"))
     strengths = written(both.groupBy("node").agg(F.sum("weight").alias("strength")), "community-nodes")
-    links = written(both.where("node != other"), "community-links")
     total = float(strengths.agg(F.sum("strength")).first()[0] or 0) / 2
     if not total:
         return strengths.select("node", F.col("node").alias("community"))
-    nodes = strengths.withColumn("group", F.concat(F.lit("0/"), "node"))
+    # A link of no weight from each node to itself ties every node to its own group.
+    loops = strengths.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
+    links = written(both.where("node != other").unionByName(loops), "community-links")
+    nodes, turns = strengths.withColumn("group", F.concat(F.lit("0/"), "node")), count(1)
     while True:
-        nodes, _ = _settle(links, nodes, total)
+        nodes, _ = _settle(links, nodes, total, turns)
         group = nodes.select("node", "group")
-        inner = links.join(group, "node").join(group.toDF("other", "other_group"), "other").where(F.col("group") == F.col("other_group"))
+        placed = links.join(group, "node").join(group.toDF("other", "other_group"), "other")
+        apart = F.when(F.col("group") != F.col("other_group"), F.col("weight")).otherwise(0)
+        between = placed.groupBy(F.col("group").alias("node"), F.col("other_group").alias("other")).agg(F.sum(apart).alias("weight"))
+        wholes = nodes.groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength")).withColumn("group", F.col("node"))
+        wholes, merged = _settle(written(between, "community-links"), wholes, total, turns)
+        if merged:
+            nodes = nodes.withColumnRenamed("group", "whole").join(wholes.select(F.col("node").alias("whole"), "group"), "whole").select("node", "strength", "group")
+            continue
         # Parts of a group without a link between them are better apart.
-        loops = nodes.select("node", F.col("node").alias("other"))
-        parts = written(connected_components(inner.select("node", "other").unionByName(loops), "node", "other"), "community-parts")
-        split = parts.select("component").distinct().count() > nodes.select("group").distinct().count()
-
-        wholes = strengths.join(parts, "node").groupBy(F.col("component").alias("node")).agg(F.sum("strength").alias("strength"))
-        between = links.join(parts, "node").join(parts.toDF("other", "other_component"), "other").where("component != other_component")
-        between = between.groupBy(F.col("component").alias("node"), F.col("other_component").alias("other")).agg(F.sum("weight").alias("weight"))
-        wholes, merged = _settle(written(between, "community-links"), wholes.withColumn("group", F.concat(F.lit("0/"), "node")), total)
-        if not (split or merged):
+        inner = placed.where(F.col("group") == F.col("other_group"))
+        parts = written(connected_components(inner, "node", "other"), "community-parts")
+        if parts.select("component").distinct().count() == nodes.select("group").distinct().count():
             return parts.withColumnRenamed("component", "community")
-        nodes = strengths.join(parts, "node").join(wholes.select(F.col("node").alias("component"), "group"), "component").select("node", "strength", "group")
+        nodes = strengths.join(parts, "node").select("node", "strength", F.concat(F.lit("0/"), "component").alias("group"))

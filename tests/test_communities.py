@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from helpers import trip, trips_df
+from spokewise.operators import communities as operator
 from spokewise.operators.communities import communities
 from spokewise.plans.stations import station_districts
 
@@ -67,6 +68,21 @@ def test_hub_and_chain(spark):
     check(weights, {r.node: r.community for r in found.collect()})
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_dense_network_settles_in_few_rounds(spark, monkeypatch, parts):
+    rng = np.random.default_rng(5)
+    weights = {(f"s{a:02}", f"s{b:02}"): int(rng.integers(1, 30)) for a, b in combinations(range(24), 2)}
+    rounds = []
+    written = operator.written
+    monkeypatch.setattr(operator, "written", lambda df, name: rounds.append(name) or written(df, name))
+    if parts > 1:
+        monkeypatch.setattr(operator, "NODES_A_PART", 24 // parts)
+        monkeypatch.setattr(operator, "PART", 4)
+    found = communities(spark.createDataFrame([(*k, w) for k, w in weights.items()], "a string, b string, w int"), "a", "b", "w")
+    check(weights, {r.node: r.community for r in found.collect()})
+    assert rounds.count("community-moves") <= 10 * parts
+
+
 def test_districts_of_stations(spark):
     pairs = [("A", "B")] * 3 + [("D", "C")] * 3 + [("B", "C"), ("E", "E"), ("A", None), (None, "F")]
     rows = [trip(trip_id=str(i), source_year=2023, start_station=a, end_station=b) for i, (a, b) in enumerate(pairs)]
