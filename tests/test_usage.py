@@ -1,6 +1,7 @@
 """Hand-worked cases for where bikes stand, idle and nearest stations, and counts that are kept current."""
 
 import random
+from collections import Counter
 from datetime import date, datetime
 
 from helpers import trip, trips_df
@@ -11,6 +12,16 @@ def ride(i, start, end, a="A", b="B", **kw):
     return trip(trip_id=str(i), started_at=datetime(*start), ended_at=datetime(*end), start_station=a, end_station=b, **kw)
 
 
+def test_latest_versions_are_the_same_for_some_columns(spark):
+    rng = random.Random(3)
+    values = {"trip_id": [None, "1", "2", "3", "4"], "bike_type": [None, "x"], "start_station": [None, "", "A", "B"], "end_station": [None, "A"], "bike_id": [None, "7"]}
+    rows = [trip(ended_at=datetime(2019, 6, 1, 9, rng.randint(0, 1)), **{k: rng.choice(v) for k, v in values.items()}) for _ in range(60)]
+    for df in (trips_df(spark, rows), trips_df(spark, [])):
+        for columns in (["started_at", "ended_at"], ["trip_id", "start_station"], ["bike_id"]):
+            few = usage.latest_trips(df, columns)
+            assert few.columns == columns and Counter(few.collect()) == Counter(usage.latest_trips(df).select(columns).collect())
+
+
 def test_stocktake_keeps_a_bike_where_its_last_trip_ended(spark):
     rows = [
         ride(1, (2019, 5, 3, 8), (2019, 5, 3, 9), bike_id="7"), ride(2, (2019, 7, 9, 8), (2019, 7, 9, 9), "B", None, bike_id="7"),
