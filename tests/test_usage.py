@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from helpers import trip, trips_df
 from spokewise.plans import station_months, usage
+from spokewise.schema import TRIPS_COLUMNS
 
 
 def ride(i, start, end, a="A", b="B", **kw):
@@ -22,6 +23,26 @@ def test_latest_versions_are_the_same_for_some_columns(spark):
             assert few.columns == columns and Counter(few.collect()) == Counter(usage.latest_trips(df).select(columns).collect())
 
 
+def test_peaks_match_a_plain_count_and_read_trips_once(spark):
+    rng, midnight = random.Random(4), datetime(2019, 6, 1)
+    rows = []
+    for i in range(60):
+        start = midnight + timedelta(hours=6 * rng.randint(0, 40))
+        rows.append(trip(trip_id=rng.choice([None, str(i)]), bike_id=str(i), started_at=start, ended_at=start + timedelta(hours=6 * rng.randint(-1, 9))))
+    spans = [(r[TRIPS_COLUMNS.index("started_at")], r[TRIPS_COLUMNS.index("ended_at")]) for r in rows]
+    spans = [(start, end) for start, end in spans if end > start]
+    expected = set()
+    for day in {start.date() for start, _ in spans}:
+        moments = [datetime(day.year, day.month, day.day, hour) for hour in (0, 6, 12, 18)]
+        under_way = [sum(start <= at < end for start, end in spans) for at in moments]
+        expected.add((day, max(under_way), moments[under_way.index(max(under_way))]))
+    # Repeated rows are versions of one trip.
+    peaks = usage.peak_bikes_in_use(trips_df(spark, rows + rows[:20]))
+    assert {tuple(r) for r in peaks.collect()} == expected
+    plan = peaks._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("LogicalRDD") == 1
+
+
 def test_stocktake_keeps_a_bike_where_its_last_trip_ended(spark):
     rows = [
         ride(1, (2019, 5, 3, 8), (2019, 5, 3, 9), bike_id="7"), ride(2, (2019, 7, 9, 8), (2019, 7, 9, 9), "B", None, bike_id="7"),
