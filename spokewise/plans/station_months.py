Station months: keep only what decides where a trip counts

Symptom: refresh_station_months shuffled and stored all fifteen columns of each trip, twice for changed ones, to keep counts per month and station.
Evidence: on 0.06 GB of trip lines it wrote 357 MB of shuffle data and read 443 MB, with 529 CPU seconds per GB.
Fix: versions of a trip are compared by the columns down to the start station; later ones can't change a count. Stores that hold whole trips are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 615 -> 553 s, shuffle 3.58 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.98 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 235 -> 285 MB; at 6 GB of input CPU 2364 -> 1608 s, shuffle 21.37 -> 10.58 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 5.93 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 640 -> 518 s, shuffle 3.58 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.98 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 285 MB.

@@ -1,7 +1,7 @@
 """Monthly departures per station, kept current as new and re-issued trip files arrive.
 
 The store is a folder with one sub-folder per batch and a log of finished batches. A batch leaves behind the
-trips that it brought or changed, in their latest version, and the whole, small table of counts after
+trips that it brought or changed, in what their versions are compared by, and the whole, small table of counts after
 it. The next batch reads only these trips, never raw lines again: a trip it knows moves from its old row of counts
 to its new one, and a trip that comes again unchanged alters nothing.
 
@@ -20,7 +20,9 @@ from spokewise.schema import TRIPS_SCHEMA
 
 LOG = "batch long, folder string"
 COUNTS = "month date, start_station string, trips long"
-_FIELDS = ", ".join(f"{c}: {TRIPS_SCHEMA[c].dataType.simpleString()}" for c in VERSION_ORDER)
+#: What is kept of a trip's version: all that decides which one is the latest, down to the station, the last column that counts need.
+VERSION = [c for c in VERSION_ORDER[: VERSION_ORDER.index("start_station") + 1] if c != "trip_id"]
+_FIELDS = ", ".join(f"{c}: {TRIPS_SCHEMA[c].dataType.simpleString()}" for c in VERSION)
 CHANGES = f"trip string, was struct<{_FIELDS}>, now struct<{_FIELDS}>"
 
 
@@ -45,10 +47,10 @@ def read_station_months(spark: SparkSession, store: str) -> DataFrame:
 
 def _keyed(trips: DataFrame) -> DataFrame:
     """One row per trip, in its latest version; trips without an id are known by all they hold."""
-    version = F.struct(*VERSION_ORDER)
-    whole = F.sha2(F.to_json(version), 256)
+    whole = F.sha2(F.to_json(F.struct(*VERSION_ORDER)), 256)
     key = F.when(F.col("trip_id").isNull(), F.concat(F.lit("row "), whole)).otherwise(F.concat(F.lit("id "), "trip_id"))
-    return latest_trips(trips).select(key.alias("trip"), version.alias("now"))
+    latest = latest_trips(trips.withColumn("trip_id", key), ["trip_id", *VERSION])
+    return latest.select(F.col("trip_id").alias("trip"), F.struct(*VERSION).alias("now"))
 
 
 def add_trips(trips: DataFrame, store: str) -> DataFrame:

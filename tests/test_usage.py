@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 from helpers import trip, trips_df
+from pyspark.sql import functions as F
 from spokewise.plans import station_months, usage
 from spokewise.schema import TRIPS_COLUMNS
 
@@ -100,3 +101,18 @@ def test_a_batch_that_stopped_midway_is_given_again(spark, tmp_path):
     station_months._keyed(trips_df(spark, second)).write.parquet(f"{store}/batch-000001-stopped/trips")
     counts = station_months.add_trips(trips_df(spark, second), store)
     assert [r.trips for r in counts.collect()] == [2]
+
+
+def test_stores_keep_what_counts_need_and_read_whole_trips_too(spark, tmp_path):
+    store, day = str(tmp_path / "store"), (2019, 5, 1, 8)
+    whole = usage.latest_trips(trips_df(spark, [ride(1, day, day, "A"), ride(2, day, day, "A")]))
+    now = F.struct(*usage.VERSION_ORDER)
+    whole.select(F.concat(F.lit("id "), "trip_id").alias("trip"), now.alias("was"), now.alias("now")).write.parquet(f"{store}/batch-0/trips")
+    spark.createDataFrame([(date(2019, 5, 1), "A", 2)], station_months.COUNTS).write.parquet(f"{store}/batch-0/counts")
+    spark.createDataFrame([(0, "batch-0")], station_months.LOG).write.parquet(f"{store}/log")
+    later = ride(2, day, (2019, 5, 1, 9), "B")
+    counts = station_months.add_trips(trips_df(spark, [ride(1, day, day, "A"), later, later, trip(start_station=None)]), store)
+    assert {tuple(r) for r in counts.collect()} == {(date(2019, 5, 1), "A", 1), (date(2019, 5, 1), "B", 1)}
+    kept = spark.read.parquet(f"{store}/batch-000001-*/trips")
+    assert kept.schema["now"].dataType.names == ["ended_at", "started_at", "bike_type", "start_station"]
+    assert {r.trip[:4] for r in kept.collect()} == {"id 2", "row "}
