@@ -108,23 +108,26 @@ def stripes(columns: list[np.ndarray], lang: np.ndarray, hot: np.ndarray, names:
 def _count(docs: DataFrame, frequent: Frequent | None = None, most: int = 1_000_000) -> DataFrame:
     """Stripes of the words in ``docs`` (``lang``, ``text``), with their texts, or of the phrases one word longer than the ``frequent`` ones.
 
-    Tasks add up about ``most`` words at a time.
+    Tasks add up about ``most`` of them at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent) if frequent is not None else None
 
+    def longer(words: np.ndarray, piece: np.ndarray, sums: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The phrases to count, word by word, with their languages and whether their prefixes are hot."""
+        known = shared.value
+        bit = known.places(sums, words)
+        good = known.holds(bit)
+        at = np.flatnonzero(good[:-1] & good[1:] & (piece[: -known.size] == piece[known.size :]))
+        return *[words[at + i] for i in range(known.size + 1)], lang[at], np.isin(bit[at], known.hot)
+
     def flush(held: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
-        letters, sizes, piece, lang = (np.concatenate(x) for x in zip(*held))
+        columns = [np.concatenate(x) for x in zip(*held)]
         held.clear()
-        words = hash_letters(letters, sizes)
         if shared:
-            known = shared.value
-            bit = known.places(np.array([zlib.crc32(x.encode()) for x in names], dtype=np.uint64)[lang], words)
-            good, hot = known.holds(bit), np.isin(bit, known.hot)
-            at = np.flatnonzero(good[:-1] & good[1:] & (piece[: -known.size] == piece[known.size :])) if len(good) > 1 else []
-            if not len(at):
-                return
-            out = stripes([words[at + i] for i in range(known.size + 1)], lang[at], hot[at], names, None)
+            *words, lang, hot = columns
+            out = stripes(words, lang, hot, names, None)
         else:
+            words, lang, letters, sizes = columns
             ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
             named = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(letters))
             out = stripes([words], lang, np.ones(len(words), dtype=bool), names, named)
@@ -132,18 +135,22 @@ def _count(docs: DataFrame, frequent: Frequent | None = None, most: int = 1_000_
             yield out.slice(i, 50_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
-        held, size, pieces, codes = [], 0, 0, {}
+        held, size, codes = [], 0, {}
         for pdf in batches:
             langs = np.array([codes.setdefault(x, len(codes)) for x in pdf["lang"]], dtype=np.int32)
+            sums = np.array([zlib.crc32(x.encode()) for x in pdf["lang"]], dtype=np.uint64)
             for first, texts in text_blocks(pdf["text"]):
                 raw = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
                 blank = IS_BLANK[raw]
                 starts, ends = word_edges(blank)
-                of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-                piece = np.cumsum(IS_BREAK[raw])
-                held.append((raw[~blank], (ends - starts).astype(np.int32), piece[starts] + pieces, langs[first + of]))
-                pieces += int(piece[-1]) + 1
-                size += len(starts)
+                of = first + np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+                letters, sizes = raw[~blank], (ends - starts).astype(np.int32)
+                words = hash_letters(letters, sizes)
+                # Only what is to be counted is held, so that rare phrases of many texts are added up together.
+                found = longer(words, np.cumsum(IS_BREAK[raw])[starts], sums[of], langs[of]) if shared else (words, langs[of], letters, sizes)
+                if len(found[0]):
+                    held.append(found)
+                    size += len(found[0])
                 if size >= most:
                     yield from flush(held, list(codes))
                     size = 0

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from spokewise.llm import phrases
 from spokewise.llm.phrases import mine_phrases
 
 
@@ -62,3 +63,11 @@ def test_ties_go_by_phrase_and_repeats_overlap(spark):
 def test_empty_table(spark):
     assert mined(spark, [("", "en")], least=1) == []
     assert mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_phrases_are_added_up_over_texts_that_hold_few(spark):
+    rows = [(f"new york {' '.join(f'w{i}x{j}' for j in range(50))}", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    words = phrases._merged(phrases._count(docs).drop("texts"), 40)
+    found = phrases._count(docs, phrases.Frequent.of(words, 1, 600 * 52), most=1000).collect()
+    assert [(len(r.prefix), r.counts) for r in found] == [(1, [600])]
